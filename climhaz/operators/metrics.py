@@ -207,14 +207,33 @@ SCOREBOARD_METRICS = [
 ]
 
 
+def scoreboard_from_points(points: DataFrame, by: list[str], cutoff: float = CUTOFF) -> DataFrame:
+    """The scoreboard from a ``score_points`` table: confusion counts, Brier
+    score and the three areas are all sums over distinct scores, so one
+    aggregate produces the whole row."""
+    above = F.col("score") > F.lit(cutoff)
+    zero = F.lit(0).cast("long")
+    both = (F.col("P") > 0) & (F.col("N") > 0)
+    has_pos = F.col("P") > 0
+    squared = F.col("pos") * F.pow(F.col("score") - 1.0, 2) + F.col("neg") * F.pow(F.col("score"), 2)
+    agg = points.groupBy(*by).agg(
+        F.sum(F.when(above, F.col("pos")).otherwise(zero)).alias("tp"),
+        F.sum(F.when(above, F.col("neg")).otherwise(zero)).alias("fp"),
+        F.sum(F.when(~above, F.col("pos")).otherwise(zero)).alias("fn"),
+        F.sum(F.when(~above, F.col("neg")).otherwise(zero)).alias("tn"),
+        F.first("P").alias("positives"),
+        F.first("N").alias("negatives"),
+        F.sum(F.when(both, _roc_term()).otherwise(0.0)).alias("roc_auc"),
+        F.sum(F.when(has_pos & _pr_kept(), _pr_term()).otherwise(0.0)).alias("pr_auc"),
+        F.sum(F.when(has_pos, _ap_term()).otherwise(0.0)).alias("average_precision"),
+        (F.sum(squared) / F.sum(F.col("pos") + F.col("neg"))).alias("brier"),
+    )
+    return cutoff_metrics(agg).select(*by, "positives", "negatives", *SCOREBOARD_METRICS)
+
+
 def scoreboard(scores: DataFrame, by: list[str], p: str = "p", y: str = "y", cutoff: float = CUTOFF) -> DataFrame:
     """The full metric row per group: class counts, cutoff metrics, areas and Brier."""
-    cut = cutoff_metrics(confusion(scores, by, p, y, cutoff))
-    area = areas(score_points(scores, by, p, y), by)
-    bri = brier(scores, by, p, y).select(*by, "brier")
-    return cut.join(area, by).join(bri, by).select(
-        *by, "positives", "negatives", *SCOREBOARD_METRICS
-    )
+    return scoreboard_from_points(score_points(scores, by, p, y), by, cutoff)
 
 
 def reliability_curve(scores: DataFrame, by: list[str], p: str = "p", y: str = "y",
