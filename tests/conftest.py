@@ -58,7 +58,7 @@ def duckdb_result(sql: str, base_dir: str):
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd_na():
         return None
     if isinstance(v, float):
         if math.isnan(v):
@@ -77,6 +77,12 @@ def _norm(v):
     return v
 
 
+def pd_na():
+    import pandas as pd
+
+    return pd.NA
+
+
 def _rows(pdf, columns):
     out = []
     for rec in pdf[columns].itertuples(index=False, name=None):
