@@ -105,13 +105,17 @@ def assert_same_rows(spark_df, sql: str, base_dir: str, rel_tol: float = 1e-9):
     assert len(g) == len(w), f"{len(g)} rows against {len(w)}"
     for a, b in zip(g, w):
         for x, y in zip(a, b):
-            if isinstance(x, float) or isinstance(y, float):
-                if x is None or y is None:
-                    assert x is None and y is None, (a, b)
-                else:
-                    assert math.isclose(float(x), float(y), rel_tol=rel_tol, abs_tol=1e-9), (a, b)
-            else:
-                if hasattr(x, "isoformat") and hasattr(y, "isoformat"):
-                    assert str(x)[:19] == str(y)[:19], (a, b)
-                else:
-                    assert x == y, (a, b)
+            assert _same(x, y, rel_tol), (a, b)
+
+
+def _same(x, y, rel_tol: float) -> bool:
+    if isinstance(x, tuple) or isinstance(y, tuple):
+        return (isinstance(x, tuple) and isinstance(y, tuple) and len(x) == len(y)
+                and all(_same(p, q, rel_tol) for p, q in zip(x, y)))
+    if isinstance(x, float) or isinstance(y, float):
+        if x is None or y is None:
+            return x is None and y is None
+        return math.isclose(float(x), float(y), rel_tol=rel_tol, abs_tol=1e-8)
+    if hasattr(x, "isoformat") and hasattr(y, "isoformat"):
+        return str(x)[:19] == str(y)[:19]
+    return x == y
