@@ -87,7 +87,7 @@ def anomaly(x: Column, mean: Column, std: Column, kind: str) -> Column:
 
 
 def daily_features(daily: DataFrame, key: str = "key", baseline_means: dict | None = None,
-                   baseline_stds: dict | None = None) -> DataFrame:
+                   baseline_stds: dict | None = None, carry: list[str] = ()) -> DataFrame:
     """The 45 features of one row per (key, date) holding the 15 canonical
     daily variables. Windows count rows and ignore NULLs.
 
@@ -152,7 +152,7 @@ def daily_features(daily: DataFrame, key: str = "key", baseline_means: dict | No
     typed = [
         (exprs[f].cast("int") if f in CALENDAR else exprs[f].cast("double")).alias(f) for f in FEATURES
     ]
-    return daily.select(key, "date", *typed)
+    return daily.select(key, *carry, "date", *typed)
 
 
 def canonical_daily(aligned: DataFrame, key: str = "cell_id") -> DataFrame:
