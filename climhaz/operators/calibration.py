@@ -2,7 +2,7 @@
 
 Both fit on one set of scored rows (validation) and apply to another (test).
 The fits run as distributed MLlib jobs; only the fitted parameters (two
-numbers, or the isotonic breakpoints) reach the driver.
+numbers, or the isotonic breakpoints) reach the Spark driver.
 """
 
 from __future__ import annotations

@@ -4,7 +4,7 @@ Training rows are imputed and scaled with statistics fitted on the training
 period only, assembled into one vector column and cached once; every model
 family, fold and setting then fits on that cached table. Class imbalance is
 handled with a weight column (balanced weights, or positive-class weights
-for the boosters). Only fitted parameters ever reach the driver.
+for the boosters). Only fitted parameters ever reach the Spark driver.
 
 Model families and their MLlib stand-ins:
 
