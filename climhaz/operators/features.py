@@ -230,23 +230,48 @@ def fit_scaler(df: DataFrame, cols: list[str]) -> DataFrame:
     ])).alias("s")).select("s.*")
 
 
-def apply_scaler(df: DataFrame, scaler_row: dict[str, tuple[float, float]], cols: list[str]) -> DataFrame:
-    """z = (x - mean) / std, or x - mean when std is 0; NULL stays NULL.
-    ``scaler_row`` maps feature to (mean, std): fitted parameters only."""
+def fill_and_scale_stats(filled: DataFrame, cols: list[str], train: Column | None = None) -> tuple[dict, dict]:
+    """Fill means and the scaler of the mean-filled columns from one pass
+    over the forward-filled rows.
+
+    Filling the training rows' gaps with the training mean leaves the mean
+    unchanged and scales the population variance of the observed values by
+    observed / total rows, so both fitted states come from one aggregate
+    (count, observed count, mean and population variance per column)."""
+    train = is_train("date") if train is None else train
+    aggs = []
+    for c in cols:
+        v = F.when(train, F.col(c).cast("double"))
+        aggs += [F.count(v).alias(f"{c}__k"), F.avg(v).alias(f"{c}__m"), F.var_pop(v).alias(f"{c}__v")]
+    row = filled.agg(F.count_if(train).alias("__n"), *aggs).collect()[0]
+    n = row["__n"]
+    means, scaler = {}, {}
+    for c in cols:
+        k, m, v = row[f"{c}__k"], row[f"{c}__m"], row[f"{c}__v"]
+        means[c] = m
+        scaler[c] = (m, (v * k / n) ** 0.5 if m is not None and n else None)
+    return means, scaler
+
+
+def fill_and_scale(filled: DataFrame, cols: list[str], means: dict, scaler: dict) -> DataFrame:
+    """Fill NULLs with the means, then z-score (difference when std is 0);
+    NULL stays NULL where no mean exists. All listed columns become DOUBLE."""
     out = []
-    for c in df.columns:
+    for c in filled.columns:
         if c in cols:
-            m, s = scaler_row[c]
             x = F.col(c).cast("double")
+            if means.get(c) is not None:
+                x = F.coalesce(x, F.lit(float(means[c])))
+            m, sd = scaler[c]
             if m is None:
                 out.append(F.lit(None).cast("double").alias(c))
-            elif s is None or s == 0:
+            elif not sd:
                 out.append((x - F.lit(m)).alias(c))
             else:
-                out.append(((x - F.lit(m)) / F.lit(s)).alias(c))
+                out.append(((x - F.lit(m)) / F.lit(sd)).alias(c))
         else:
             out.append(F.col(c))
-    return df.select(*out)
+    return filled.select(*out)
 
 
 def collect_scaler(scaler: DataFrame) -> dict[str, tuple[float, float]]:

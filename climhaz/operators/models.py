@@ -85,20 +85,9 @@ class Preparation:
 
 def fit_preparation(rows: DataFrame, key: str = "cell_id", train=None) -> Preparation:
     """Fill means (after a forward fill) and the population-std scaler, both
-    from training rows only."""
-    train = is_train("date") if train is None else train
+    from training rows only, in one pass."""
     filled = FE.forward_fill(rows, FE.FEATURES, key)
-    means_row = filled.agg(*[F.avg(F.when(train, F.col(c))).alias(c) for c in FE.FEATURES]).collect()[0]
-    means = {c: means_row[c] for c in FE.FEATURES}
-    imputed = filled.select(*[
-        F.coalesce(F.col(c), F.lit(means[c])).alias(c) if c in FE.FEATURES and means[c] is not None else F.col(c)
-        for c in filled.columns
-    ])
-    stats = imputed.agg(*[
-        F.struct(F.avg(F.when(train, F.col(c))).alias("m"), F.stddev_pop(F.when(train, F.col(c))).alias("s")).alias(c)
-        for c in FE.FEATURES
-    ]).collect()[0]
-    scaler = {c: (stats[c]["m"], stats[c]["s"]) for c in FE.FEATURES}
+    means, scaler = FE.fill_and_scale_stats(filled, FE.FEATURES, train)
     return Preparation(means, scaler)
 
 

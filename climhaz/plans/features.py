@@ -103,15 +103,12 @@ def backward_fill(spark: SparkSession, base_dir: str) -> DataFrame:
     return filled.select(*KEY, *FE.FEATURES)
 
 
-def standardized(imputed: DataFrame) -> DataFrame:
-    scaler = FE.collect_scaler(FE.fit_scaler(imputed, FE.FEATURES))
-    return FE.apply_scaler(imputed, scaler, FE.FEATURES)
-
-
 def standardize_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Imputed features scaled by training mean and population std."""
-    imputed, _ = FE.impute(feature_table(spark, base_dir), FE.FEATURES)
-    return standardized(imputed).select(*KEY, *FE.FEATURES)
+    """Imputed features scaled by training mean and population std. Fill
+    means and scaler come from one pass over the forward-filled table."""
+    filled = FE.forward_fill(feature_table(spark, base_dir), FE.FEATURES)
+    means, scaler = FE.fill_and_scale_stats(filled, FE.FEATURES)
+    return FE.fill_and_scale(filled, FE.FEATURES, means, scaler).select(*KEY, *FE.FEATURES)
 
 
 def sequence_windows(spark: SparkSession, base_dir: str) -> DataFrame:
