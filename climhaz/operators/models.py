@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 from climhaz.functions.columns import is_train
 from climhaz.operators import features as FE
 from climhaz.operators.common import broadcast_if_small
+from climhaz.operators.parallel import current_session, run_all
 
 TARGETS = {"flood": "flood_target", "heatwave": "heatwave_target", "compound": "compound_target"}
 SEED = 42
@@ -207,24 +208,40 @@ def with_folds(rows: DataFrame, folds: DataFrame) -> DataFrame:
     return rows.join(broadcast_if_small(folds), "date")
 
 
-def tune(train_rows: DataFrame, folds: DataFrame, family: str, label: str, k: int = 2) -> dict:
+def tune(train_rows: DataFrame, folds: DataFrame, family: str, label: str, k: int = 2,
+         refit: bool = False) -> dict:
     """Sample ``k`` settings; keep the one with the best mean positive-class
-    F1 over the expanding folds (the first sampled wins ties)."""
+    F1 over the expanding folds (the first sampled wins ties).
+
+    With ``refit``, every candidate is also fitted on all ``train_rows`` while
+    the fold fits run, and the kept candidate's model is returned under
+    ``model``: one extra fit per losing candidate buys a critical path of one
+    fit instead of a fold fit followed by the refit."""
     tagged = with_folds(train_rows, folds)
     n_folds = folds.select("fold").distinct().count()
-    best, best_f1, report = None, -1.0, []
-    for setting in sample_settings(family, k):
-        scores = []
-        for i in range(n_folds):
-            fit_rows = tagged.filter((F.col("fold") == i) & (F.col("role") == "train"))
-            val_rows = tagged.filter((F.col("fold") == i) & (F.col("role") == "validation"))
-            model = fit(fit_rows, family, label, setting)
-            scores.append(f1_of(score(model, val_rows), label) if model is not None else 0.0)
+    settings = sample_settings(family, k)
+
+    def run(task: tuple[int, int | None]):
+        s, i = task
+        if i is None:
+            return fit(train_rows, family, label, settings[s])
+        fit_rows = tagged.filter((F.col("fold") == i) & (F.col("role") == "train"))
+        val_rows = tagged.filter((F.col("fold") == i) & (F.col("role") == "validation"))
+        model = fit(fit_rows, family, label, settings[s])
+        return f1_of(score(model, val_rows), label) if model is not None else 0.0
+
+    tasks = [(s, i) for s in range(len(settings)) for i in range(n_folds)]
+    if refit:
+        tasks += [(s, None) for s in range(len(settings))]
+    results = dict(zip(tasks, run_all(run, tasks)))
+    best, best_f1, report, model = None, -1.0, [], None
+    for s, setting in enumerate(settings):
+        scores = [results[(s, i)] for i in range(n_folds)]
         mean_f1 = sum(scores) / len(scores) if scores else 0.0
         report.append({"setting": setting, "mean_f1": mean_f1, "fold_f1": scores})
         if mean_f1 > best_f1:
-            best, best_f1 = setting, mean_f1
-    return {"best": best, "mean_f1": best_f1, "candidates": report}
+            best, best_f1, model = setting, mean_f1, results.get((s, None))
+    return {"best": best, "mean_f1": best_f1, "candidates": report, "model": model}
 
 
 # ---- stacks ---------------------------------------------------------------
@@ -270,25 +287,30 @@ def fit_meta(oof: DataFrame, label: str) -> LogisticRegressionModel | None:
 def out_of_fold(rows: DataFrame, fold_col: str, label: str, bases, scored_folds=None) -> DataFrame:
     """Base-model scores for each fold's held-out rows, fitted on the other
     rows of that fold assignment (``role`` column when present)."""
-    parts = []
     folds = sorted(r[0] for r in rows.select(fold_col).distinct().collect())
-    for i in folds:
+
+    def split(i) -> tuple[DataFrame, DataFrame]:
         if "role" in rows.columns:
-            fit_rows = rows.filter((F.col(fold_col) == i) & (F.col("role") == "train"))
-            held = rows.filter((F.col(fold_col) == i) & (F.col("role") == "validation"))
-        else:
-            fit_rows = rows.filter(F.col(fold_col) != i)
-            held = rows.filter(F.col(fold_col) == i)
-        scored = held
-        ok = True
-        for (family, setting), col in zip(bases, BASE_COLUMNS):
-            model = fit(fit_rows, family, label, setting)
-            if model is None:
-                ok = False
-                break
+            return (rows.filter((F.col(fold_col) == i) & (F.col("role") == "train")),
+                    rows.filter((F.col(fold_col) == i) & (F.col("role") == "validation")))
+        return rows.filter(F.col(fold_col) != i), rows.filter(F.col(fold_col) == i)
+
+    def fit_base(task: tuple[int, int]):
+        i, b = task
+        family, setting = bases[b]
+        return fit(split(i)[0], family, label, setting)
+
+    tasks = [(i, b) for i in folds for b in range(len(bases))]
+    models = dict(zip(tasks, run_all(fit_base, tasks)))
+    parts = []
+    for i in folds:
+        fold_models = [models[(i, b)] for b in range(len(bases))]
+        if any(m is None for m in fold_models):
+            continue
+        scored = split(i)[1]
+        for model, col in zip(fold_models, BASE_COLUMNS):
             scored = score(model, scored, col)
-        if ok:
-            parts.append(scored.select("cell_id", "date", label, *BASE_COLUMNS))
+        parts.append(scored.select("cell_id", "date", label, *BASE_COLUMNS))
     if not parts:
         return None
     out = parts[0]
@@ -301,8 +323,9 @@ def fit_stack(train_rows: DataFrame, oof: DataFrame | None, label: str, bases) -
     """Meta-model on out-of-fold base scores; bases refit on all rows."""
     if oof is None:
         return None
-    meta = fit_meta(oof, label)
-    fitted = [fit(train_rows, family, label, setting) for family, setting in bases]
+    fits = run_all(lambda task: fit_meta(oof, label) if task is None else fit(train_rows, task[0], label, task[1]),
+                   [None, *bases])
+    meta, fitted = fits[0], fits[1:]
     if meta is None or any(m is None for m in fitted):
         return None
     return Stack(fitted, meta)
@@ -320,15 +343,13 @@ MODEL_LOADERS = {
 
 def save_model(model, path: str) -> None:
     if isinstance(model, ConstantScore):
-        from pyspark.sql import SparkSession as _S
-        write_json(_S.getActiveSession(), json.dumps({"constant": model.p}), f"{path}_constant")
+        write_json(current_session(), json.dumps({"constant": model.p}), f"{path}_constant")
         return
     model.write().overwrite().save(path)
 
 
 def load_model(family: str, path: str):
-    from pyspark.sql import SparkSession as _S
-    text = read_json(_S.getActiveSession(), f"{path}_constant")
+    text = read_json(current_session(), f"{path}_constant")
     if text is not None:
         return ConstantScore(json.loads(text)["constant"])
     return MODEL_LOADERS[family].load(path)

@@ -12,6 +12,7 @@ from climhaz.operators import features as FE
 from climhaz.operators import metrics as M
 from climhaz.operators import models as MD
 from climhaz.operators.labels import TARGET_COLUMNS
+from climhaz.operators.parallel import run_all
 from climhaz.plans.features import labelled_features
 from climhaz.session import new_run_folder
 from climhaz.sources.sinks import write_table
@@ -83,11 +84,12 @@ def fit_family(data: TrainingData, family: str, target: str, tuned: bool = True)
     setting = None
     if family in MD.FAMILY_GRIDS:
         if tuned:
-            search = MD.tune(train, _train_folds(data), family, label)
-            setting = search["best"]
+            search = MD.tune(train, _train_folds(data), family, label, refit=True)
+            model = search.pop("model")
             info["search"] = search
-        else:
-            setting = MD.sample_settings(family)[0]
+            info["setting"] = search["best"]
+            return model, info
+        setting = MD.sample_settings(family)[0]
     info["setting"] = setting
     return MD.fit(train, family, label, setting), info
 
@@ -96,14 +98,16 @@ def family_job(spark: SparkSession, base_dir: str, family: str, out_dir: str | N
     """Per target: fit the family on the training split, save the model and
     its chosen setting, and return test-period scores."""
     data = training_data(spark, base_dir, out_dir, family)
-    parts = []
-    for target, label in MD.TARGETS.items():
+
+    def train(target: str) -> DataFrame | None:
         model, info = fit_family(data, family, target)
         if model is None:
-            continue
+            return None
         MD.save_model(model, f"{data.folder}/{family}/{target}")
         MD.write_json(spark, json.dumps(info, default=str), f"{data.folder}/{family}/{target}_settings")
-        parts.append(_scores(MD.score(model, data.rows(target, "test")), target))
+        return _scores(MD.score(model, data.rows(target, "test")), target)
+
+    parts = [p for p in run_all(train, list(MD.TARGETS)) if p is not None]
     return _union(parts) if parts else _empty_scores(spark)
 
 
@@ -139,17 +143,20 @@ def train_hazard_models(spark: SparkSession, base_dir: str, out_dir: str | None
     models), writes validation and test scores and the test metric table,
     and returns the test scores."""
     data = training_data(spark, base_dir, out_dir, "train_hazard_models")
-    parts = []
-    for target, label in MD.TARGETS.items():
-        for family in FAMILIES:
-            model, info = fit_family(data, family, target)
-            if model is None:
-                continue
-            MD.save_model(model, f"{data.folder}/bundle/{family}/{target}")
-            MD.write_json(spark, json.dumps(info, default=str), f"{data.folder}/bundle/{family}/{target}_settings")
-            scored = MD.score(model, data.rows(target, splits=("validation", "test")))
-            parts.append(scored.select(*KEY, "split", F.lit(target).alias("target"), F.lit(family).alias("model"),
-                                       F.col(label).cast("int").alias("y"), "p"))
+
+    def train(task: tuple[str, str]) -> DataFrame | None:
+        target, family = task
+        model, info = fit_family(data, family, target)
+        if model is None:
+            return None
+        MD.save_model(model, f"{data.folder}/bundle/{family}/{target}")
+        MD.write_json(spark, json.dumps(info, default=str), f"{data.folder}/bundle/{family}/{target}_settings")
+        scored = MD.score(model, data.rows(target, splits=("validation", "test")))
+        return scored.select(*KEY, "split", F.lit(target).alias("target"), F.lit(family).alias("model"),
+                             F.col(MD.TARGETS[target]).cast("int").alias("y"), "p")
+
+    tasks = [(target, family) for target in MD.TARGETS for family in FAMILIES]
+    parts = [p for p in run_all(train, tasks) if p is not None]
     MD.write_json(spark, data.preparation.to_json(), f"{data.folder}/bundle/preparation")
     scores = _union(parts)
     write_table(scores, data.folder, "scores")
@@ -164,14 +171,13 @@ def tuned_model_search(spark: SparkSession, base_dir: str) -> DataFrame:
     over the expanding folds and whether it was kept."""
     data = training_data(spark, base_dir, None, "tuned_model_search")
     folds = _train_folds(data)
+    tasks = [(target, family) for target in MD.TARGETS for family in MD.FAMILY_GRIDS]
+    searches = run_all(lambda t: MD.tune(data.rows(t[0], "train"), folds, t[1], MD.TARGETS[t[0]]), tasks)
     rows = []
-    for target, label in MD.TARGETS.items():
-        train = data.rows(target, "train")
-        for family in MD.FAMILY_GRIDS:
-            search = MD.tune(train, folds, family, label)
-            for cand in search["candidates"]:
-                rows.append((family, target, json.dumps(cand["setting"], sort_keys=True), float(cand["mean_f1"]),
-                             [float(x) for x in cand["fold_f1"]], cand["setting"] == search["best"]))
+    for (target, family), search in zip(tasks, searches):
+        for cand in search["candidates"]:
+            rows.append((family, target, json.dumps(cand["setting"], sort_keys=True), float(cand["mean_f1"]),
+                         [float(x) for x in cand["fold_f1"]], cand["setting"] == search["best"]))
     schema = "family string, target string, setting string, mean_f1 double, fold_f1 array<double>, kept boolean"
     return spark.createDataFrame(rows, schema)
 
@@ -216,8 +222,7 @@ def expanding_stack_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per target: leakage-free stack fitted on train plus validation."""
     data = training_data(spark, base_dir, None, "expanding_stack")
     parts = []
-    for target in MD.TARGETS:
-        stack = expanding_stack(data, target)
+    for target, stack in zip(MD.TARGETS, run_all(lambda t: expanding_stack(data, t), list(MD.TARGETS))):
         if stack is None:
             continue
         save_stack(stack, f"{data.folder}/stack/{target}")
@@ -289,11 +294,18 @@ def train_bundle(data: TrainingData) -> Bundle:
         setting = MD.sample_settings(family)[0]
         return MD.fit_or_constant(data.rows(target, "train"), family, MD.TARGETS[target], setting)
 
-    compound = expanding_stack(data, "compound", splits=("train",))
+    def part(name: str):
+        if name == "flood":
+            return served("forest", "flood")
+        if name == "heatwave":
+            return served("boosted_depth", "heatwave")
+        return expanding_stack(data, "compound", splits=("train",))
+
+    flood, heatwave, compound = run_all(part, ["flood", "heatwave", "compound"])
     if compound is None:
         rate = MD.fit_or_constant(data.rows("compound", "train"), "logistic", MD.TARGETS["compound"])
         compound = MD.Stack([], rate if isinstance(rate, MD.ConstantScore) else MD.ConstantScore(0.0))
-    return Bundle(data.preparation, served("forest", "flood"), served("boosted_depth", "heatwave"), compound)
+    return Bundle(data.preparation, flood, heatwave, compound)
 
 
 SCORE_COLUMNS = ["flood_p", "heatwave_p", "compound_p", "xgb_p", "lgbm_p"]
