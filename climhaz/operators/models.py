@@ -84,10 +84,11 @@ class Preparation:
         return Preparation(d["means"], {k: tuple(v) for k, v in d["scaler"].items()}, d["columns"])
 
 
-def fit_preparation(rows: DataFrame, key: str = "cell_id", train=None) -> Preparation:
+def fit_preparation(rows: DataFrame, key: str = "cell_id", train=None, filled: bool = False) -> Preparation:
     """Fill means (after a forward fill) and the population-std scaler, both
-    from training rows only, in one pass."""
-    filled = FE.forward_fill(rows, FE.FEATURES, key)
+    from training rows only, in one pass. ``filled`` says the rows are
+    already forward filled, so the per-series window is not run again."""
+    filled = rows if filled else FE.forward_fill(rows, FE.FEATURES, key)
     means, scaler = FE.fill_and_scale_stats(filled, FE.FEATURES, train)
     return Preparation(means, scaler)
 

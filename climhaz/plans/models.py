@@ -43,11 +43,17 @@ def training_data(spark: SparkSession, base_dir: str, out_dir: str | None = None
     """Features joined to labels, forward filled, mean filled and scaled with
     training statistics, assembled for both feature sets, then written to a
     fresh folder and read back: later fits start from the written table, not
-    from the feature lineage, and survive lost executors."""
+    from the feature lineage, and survive lost executors.
+
+    The forward-filled rows are written once before the statistics are
+    taken, so the feature lineage (joins and per-series windows) runs once
+    rather than once for the statistics and again for the table."""
     folder = new_run_folder(spark, out_dir, job)
-    rows = labelled_features(spark, base_dir)
-    prep = MD.fit_preparation(rows)
-    prepared = prep.apply(rows)
+    filled = FE.forward_fill(labelled_features(spark, base_dir), FE.FEATURES)
+    filled.write.mode("overwrite").parquet(f"{folder}/filled_rows")
+    rows = spark.read.parquet(f"{folder}/filled_rows")
+    prep = MD.fit_preparation(rows, filled=True)
+    prepared = prep.apply(rows, forward_fill=False)
     prepared = MD.assemble(prepared, MD.feature_set("flood"), ALL_VECTOR)
     prepared = MD.assemble(prepared, MD.feature_set("heatwave"), HEAT_VECTOR)
     keep = prepared.select(*KEY, "split", *TARGET_COLUMNS, *FE.FEATURES, ALL_VECTOR, HEAT_VECTOR)
