@@ -58,10 +58,14 @@ def clean_climate_sources(spark: SparkSession, base_dir: str, out_dir: str | Non
                           run_id: str = DEFAULT_RUN_ID) -> DataFrame:
     """Clean the three daily sources and align them into one wide table per
     cell and day. Writes the aligned table under the run id, column profiles
-    of each source before and after cleaning, and per-source date coverage."""
+    of each source before and after cleaning, and per-source date coverage.
+
+    Each cleaned source is written once and read back, because both the
+    profiles and the alignment use it: its de-duplication shuffle and
+    per-cell sign check then run once, not once per use."""
     root = out_dir or output_root(spark)
     raw = {s: read_table(spark, base_dir, s) for s in SOURCES}
-    cleaned = {s: C.clean_source(raw[s], s) for s in SOURCES}
+    cleaned = {s: write_and_reload(spark, C.clean_source(raw[s], s), root, f"cleaned_{s}", run_id) for s in SOURCES}
     before = profile_columns(raw, stage="before")
     after = profile_columns(cleaned, stage="after")
     write_table(before.unionByName(after), root, "source_profiles", run_id)
