@@ -7,6 +7,7 @@ repeated values collapse in the map-side partial aggregate before any shuffle.
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from climhaz.functions.columns import clean_measure, parse_day
+from climhaz.session import checkpoint_dir
 
 NUMERIC = (T.LongType, T.IntegerType, T.DoubleType, T.FloatType, T.ShortType)
 DOMAIN_LIMIT = 15
@@ -92,24 +94,111 @@ def quality_flags(profile: DataFrame) -> DataFrame:
     ).select("dataset", "column", "f.flag", "f.value")
 
 
+# Order statistics are narrowed with histograms of this many equal-width
+# buckets, until the candidate values of one statistic are at most
+# QUANTILE_FINAL_VALUES distinct values, which one window then ranks.
+QUANTILE_BUCKETS = 1024
+QUANTILE_FINAL_VALUES = 1 << 16
+
+
+def exact_quantiles(long: DataFrame, group: str, value: str, probs: list[float]) -> DataFrame:
+    """Exact quantiles of ``value`` per ``group`` with linear interpolation
+    between order statistics (position p * (n - 1) from 0), as ``percentile``
+    computes them: one row (group, p, q) per group and probability.
+
+    ``percentile`` merges one counter per distinct value of a group into a
+    single buffer. Here equal values collapse first in an aggregate keyed by
+    (group, value), so a large group spreads over many tasks; the result is
+    checkpointed. Each wanted order statistic then keeps a value range that
+    must hold it and the number of values below that range. A round counts
+    the values of each live range in equal-width buckets (a pass over the
+    distinct values) and keeps the bucket holding the statistic. A range
+    of at most QUANTILE_FINAL_VALUES distinct values is ranked by one
+    window. The state between rounds is one row per group and statistic,
+    so ``group`` must have few values (columns of a table, for instance)."""
+    spark = long.sparkSession
+    checkpoint_dir(spark)
+    vals = (
+        long.filter(F.col(value).isNotNull() & ~F.isnan(value))
+        .groupBy(F.col(group).alias("g"), F.col(value).cast("double").alias("x"))
+        .agg(F.count(F.lit(1)).alias("c"))
+        .checkpoint()
+    )
+    stats = vals.groupBy("g").agg(F.sum("c").alias("n"), F.min("x").alias("lo"), F.max("x").alias("hi")).collect()
+    state = {}
+    for r in stats:
+        for p in probs:
+            pos = p * (r.n - 1)
+            for k in {math.floor(pos), math.ceil(pos)}:
+                state[(r.g, k)] = {"lo": r.lo, "hi": r.hi, "below": 0, "final": False, "x": None}
+    schema = "g string, k long, lo double, hi double, below long"
+
+    def ranges(final: bool) -> DataFrame:
+        rows = [(g, k, t["lo"], t["hi"], t["below"]) for (g, k), t in state.items()
+                if t["x"] is None and t["final"] == final]
+        return spark.createDataFrame(rows, schema)
+
+    def candidates(live: DataFrame) -> DataFrame:
+        return vals.join(F.broadcast(live), "g").filter((F.col("x") >= F.col("lo")) & (F.col("x") <= F.col("hi")))
+
+    while any(t["x"] is None and not t["final"] for t in state.values()):
+        width = F.col("hi") - F.col("lo")
+        bucket = F.when(width > 0, F.least(F.floor((F.col("x") - F.col("lo")) / width * QUANTILE_BUCKETS),
+                                           F.lit(QUANTILE_BUCKETS - 1))).otherwise(0)
+        hist = candidates(ranges(final=False)).groupBy("g", "k", "below", bucket.alias("b")).agg(
+            F.sum("c").alias("cnt"), F.count(F.lit(1)).alias("d"), F.min("x").alias("blo"), F.max("x").alias("bhi"),
+        )
+        upto = F.sum("cnt").over(Window.partitionBy("g", "k").orderBy("b"))
+        hist = hist.withColumn("upto", F.col("below") + upto)
+        chosen = hist.filter((F.col("upto") - F.col("cnt") <= F.col("k")) & (F.col("k") < F.col("upto")))
+        for r in chosen.collect():
+            t = state[(r.g, r.k)]
+            t.update(lo=r.blo, hi=r.bhi, below=r.upto - r.cnt)
+            if r.blo == r.bhi:
+                t["x"] = r.blo
+            elif r.d <= QUANTILE_FINAL_VALUES:
+                t["final"] = True
+
+    if any(t["x"] is None for t in state.values()):
+        upto = F.sum("c").over(Window.partitionBy("g", "k").orderBy("x").rowsBetween(Window.unboundedPreceding, 0))
+        ranked = candidates(ranges(final=True)).withColumn("upto", F.col("below") + upto)
+        hit = ranked.filter((F.col("upto") - F.col("c") <= F.col("k")) & (F.col("k") < F.col("upto")))
+        for r in hit.select("g", "k", "x").collect():
+            state[(r.g, r.k)]["x"] = r.x
+
+    out = []
+    for r in stats:
+        for p in probs:
+            pos = p * (r.n - 1)
+            lower, higher = math.floor(pos), math.ceil(pos)
+            x_lo, x_hi = state[(r.g, lower)]["x"], state[(r.g, higher)]["x"]
+            q = x_lo if lower == higher or x_lo == x_hi else (higher - pos) * x_lo + (pos - lower) * x_hi
+            out.append((r.g, float(p), float(q)))
+    return spark.createDataFrame(out, "g string, p double, q double").withColumnRenamed("g", group)
+
+
+QUARTILES = [0.25, 0.5, 0.75]
+
+
 def describe_numeric(df: DataFrame, columns: list[str]) -> DataFrame:
     """Count, mean, sample std, min, interpolated quartiles and max of each
     column, -999 and NaN ignored.
 
-    The exact quartiles keep one counter per distinct value of a column
-    (partial aggregates merge them), so memory follows the number of distinct
-    measurements, not rows."""
+    The long form (column, value) feeds one aggregate for the moments and
+    ``exact_quantiles`` for the quartiles, so no task holds every distinct
+    value of a column."""
     long = df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column"), clean_measure(c).alias("x")) for c in columns
     ])).alias("v")).select("v.*")
-    q = F.percentile("x", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
     agg = long.groupBy("column").agg(
         F.count("x").alias("n"), F.avg("x").alias("mean"), F.stddev_samp("x").alias("std"),
-        F.min("x").alias("min"), q.alias("q"), F.max("x").alias("max"),
+        F.min("x").alias("min"), F.max("x").alias("max"),
     )
-    return agg.select(
-        "column", "n", "mean", "std", "min",
-        F.col("q")[0].alias("q25"), F.col("q")[1].alias("q50"), F.col("q")[2].alias("q75"), "max",
+    quartiles = exact_quantiles(long, "column", "x", QUARTILES).groupBy("column").agg(*[
+        F.max(F.when(F.col("p") == p, F.col("q"))).alias(f"q{round(p * 100)}") for p in QUARTILES
+    ])
+    return agg.join(F.broadcast(quartiles), "column", "left").select(
+        "column", "n", "mean", "std", "min", "q25", "q50", "q75", "max",
     )
 
 
