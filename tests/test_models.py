@@ -75,3 +75,22 @@ def test_bundle_round_trip_is_exact(spark, sf001):
     out = P.model_bundle_roundtrip(spark, sf001)
     assert out.count() > 0
     assert out.filter(F.col("p_saved") != F.col("p_loaded")).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0001", "odd"])
+def test_training_table_equals_lazy_preparation(spark, request, folder):
+    """The training table built from written forward-filled rows equals the
+    lazy path: forward fill, mean fill and scale straight from the labelled
+    features."""
+    from climhaz.plans.features import labelled_features
+
+    base = request.getfixturevalue(folder)
+    data = P.training_data(spark, base)
+    rows = labelled_features(spark, base)
+    lazy = MD.fit_preparation(rows).apply(rows)
+    cols = [*P.KEY, "split", *FE.FEATURES]
+    got = data.table.select(*cols)
+    want = lazy.select(*cols)
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0
+    assert want.exceptAll(got).count() == 0
