@@ -68,9 +68,8 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix((sums[ends] - sums[starts]) * _powers["down"][starts] + (ends - starts).astype(np.uint64))
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the words of all texts (A-Z lower-cased, split at ASCII white
-    space), and the position of each text's first word (the total last)."""
+def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the words of all texts, split at ASCII white space."""
     inside = np.zeros(len(data) + 2, bool)
     inside[1:-1] = ~SPACES[data]
     edges = offsets[1:-1]
@@ -79,9 +78,14 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     begins[edges] = inside[1:-1][edges]
     stops = inside[1:-1] & ~inside[2:]
     stops[edges - 1] = inside[1:-1][edges - 1]
-    starts = np.flatnonzero(begins)
-    hashes = span_hashes(LOWER[data], starts, np.flatnonzero(stops) + 1)
-    return hashes, np.searchsorted(starts, offsets)
+    return np.flatnonzero(begins), np.flatnonzero(stops) + 1
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of all texts with A-Z in lower case, and the position of
+    each text's first word (the total last)."""
+    starts, ends = word_spans(data, offsets)
+    return span_hashes(LOWER[data], starts, ends), np.searchsorted(starts, offsets)
 
 
 def complete_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
