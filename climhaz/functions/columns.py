@@ -27,7 +27,9 @@ def parse_day(c: Column | str, strict: bool = False) -> Column:
     lenient parsing gives NULL."""
     c = F.col(c) if isinstance(c, str) else c
     if strict:
-        return F.to_date(c, "yyyy-MM-dd")
+        day = F.try_to_date(c, "yyyy-MM-dd")
+        return F.when(day.isNotNull() | c.isNull(), day).otherwise(
+            F.raise_error(F.concat(F.lit("not a yyyy-MM-dd date: "), c)).cast("date"))
     return F.try_to_date(c, "yyyy-MM-dd")
 
 

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from climhaz.functions.columns import clean_measure, parse_day
-from climhaz.operators.common import broadcast_if_small
 from climhaz.sources.tables import SOURCE_MEASURES, STATION_KEY, STATION_MEASURES
 
 SIGN_NORMALIZED = ["total_evaporation_m"]
@@ -28,7 +27,7 @@ def normalize_sign(df: DataFrame, col: str, key: str = "cell_id") -> DataFrame:
     The per-series means form a small table (one row per series) joined back
     by broadcast after its size is checked."""
     means = df.groupBy(key).agg(F.avg(col).alias("_mean"))
-    joined = df.join(broadcast_if_small(means), key, "left")
+    joined = df.join(means, key, "left")
     fixed = F.when(F.col("_mean") < 0, F.abs(F.col(col))).otherwise(F.col(col))
     return joined.select(*[fixed.alias(c) if c == col else F.col(c) for c in df.columns])
 

@@ -2,36 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
-
-# A side joined by broadcast must have at most this many rows. Above it the
-# join falls back to a shuffle join, so nothing unbounded is ever broadcast.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast when a count proves it has at most ``max_rows``
-    rows; otherwise return it unchanged so the planner uses a shuffle join.
-
-    Only use this on derived parameter tables (thresholds, event days, bands),
-    whose count is a cheap job compared with the join it saves.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+from pyspark.sql import Window
 
 
 def series_window(key: str | list[str] = "cell_id", order: str | list[str] = "date") -> Window:
     keys = [key] if isinstance(key, str) else list(key)
     orders = [order] if isinstance(order, str) else list(order)
     return Window.partitionBy(*keys).orderBy(*orders)
-
-
-def trailing(w: Window, rows: int) -> Window:
-    """Frame of the current row and the ``rows - 1`` rows before it."""
-    return w.rowsBetween(1 - rows, 0)
-
-
-def unpivot_columns(df: DataFrame, ids: list[str], columns: list[str], name: str, value: str) -> DataFrame:
-    """Wide columns to long ``(ids..., name, value)`` rows."""
-    return df.unpivot(ids, columns, name, value)

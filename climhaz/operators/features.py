@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from climhaz.functions.columns import is_train, monsoon_of, safe_ratio, season_of, split_of
-from climhaz.operators.common import broadcast_if_small, series_window
+from climhaz.operators.common import series_window
 
 # The 45 features in training order.
 FEATURES = [
@@ -37,9 +37,20 @@ FEATURES = [
     "soil_moisture_layer_1_lag1", "soil_moisture_layer_1_lag2", "soil_moisture_layer_1_lag3",
 ]
 CALENDAR = ["month", "day_of_year", "season", "monsoon_indicator"]
+WATER_MEASURES = ("rainfall", "runoff", "surface_runoff", "soil_moisture")
 LAGGED = ["rainfall", "runoff", "temperature_max", "surface_pressure", "soil_moisture_layer_1"]
 LAGS = (1, 2, 3)
 
+def feature_group(feature: str) -> str:
+    """What a feature tells about: the season, an earlier day ("lag"), water on or in
+    the ground, or the weather."""
+    if feature in CALENDAR:
+        return "season"
+    if feature[:-1].endswith("_lag"):
+        return "lag"
+    return "water" if feature.startswith(WATER_MEASURES) else "weather"
+
+
 # Canonical daily variables and the aligned-table columns they come from.
 ARCHIVE_MAPPING = {
     "rainfall": "rainfall_mm",
@@ -328,7 +339,7 @@ def stratified_folds(rows: DataFrame, label: str, k: int = 5, key: str = "cell_i
     offsets = per_date.select("date", "y", F.coalesce(F.sum("c").over(before), F.lit(0)).alias("offset"))
     within = Window.partitionBy("date", label).orderBy(key)
     ranked = rows.select(key, "date", y.alias(label), (F.row_number().over(within) - 1).alias("r")).join(
-        broadcast_if_small(offsets.withColumnRenamed("y", label)), ["date", label],
+        offsets.withColumnRenamed("y", label), ["date", label],
     )
     totals = {r.y: r.n for r in per_date.groupBy("y").agg(F.sum("c").alias("n")).collect()}
     n0, n1 = int(totals.get(0, 0)), int(totals.get(1, 0))

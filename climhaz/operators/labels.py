@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from climhaz.functions.columns import clean_measure, is_train, parse_day
-from climhaz.operators.common import broadcast_if_small, series_window
+from climhaz.operators.common import series_window
 from climhaz.operators.events import event_days
 
 HEAT_QUANTILE = 0.9
@@ -81,7 +81,7 @@ def label_days(daily: DataFrame, clean_events: DataFrame, key: str = "cell_id")
     series; the distinct event-day table is broadcast only after its size is
     checked.
     """
-    days = broadcast_if_small(event_days(clean_events).select("date", F.lit(1).alias("_flood")))
+    days = event_days(clean_events).select("date", F.lit(1).alias("_flood"))
     with_flood = daily.join(days, "date", "left")
     whole = Window.partitionBy(key)
     ordered = series_window(key)

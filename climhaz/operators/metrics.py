@@ -127,7 +127,9 @@ def score_points(scores: DataFrame, by: list[str], p: str = "p", y: str = "y",
 
 def _roc_term() -> Column:
     # trapezoid slice between this point and the previous one
-    return F.col("neg") * (2 * F.col("tp") - F.col("pos")) / (2.0 * F.col("P") * F.col("N"))
+    # (as doubles: products of counts overflow BIGINT in groups of billions of rows)
+    number = lambda name: F.col(name).cast("double")
+    return (number("neg") / number("N")) * ((2 * number("tp") - number("pos")) / (2 * number("P")))
 
 
 def _pr_kept() -> Column:

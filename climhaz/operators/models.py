@@ -23,6 +23,7 @@ import math
 import random
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.ml.classification import (
     GBTClassificationModel, GBTClassifier, LogisticRegression, LogisticRegressionModel,
     RandomForestClassificationModel, RandomForestClassifier,
@@ -34,7 +35,6 @@ from pyspark.sql import functions as F
 
 from climhaz.functions.columns import is_train
 from climhaz.operators import features as FE
-from climhaz.operators.common import broadcast_if_small
 from climhaz.operators.parallel import current_session, run_all
 
 TARGETS = {"flood": "flood_target", "heatwave": "heatwave_target", "compound": "compound_target"}
@@ -206,7 +206,7 @@ def with_folds(rows: DataFrame, folds: DataFrame) -> DataFrame:
     """Rows tagged with every (fold, role) their date belongs to; the fold
     table has one row per fold and date, so its size is bounded by the
     calendar and it is broadcast after a size check."""
-    return rows.join(broadcast_if_small(folds), "date")
+    return rows.join(folds, "date")
 
 
 def tune(train_rows: DataFrame, folds: DataFrame, family: str, label: str, k: int = 2,
@@ -372,7 +372,10 @@ def write_json(spark: SparkSession, text: str, path: str) -> None:
 
 
 def read_json(spark: SparkSession, path: str) -> str | None:
+    """The text written by ``write_json``; None if the path does not exist."""
     try:
-        return spark.read.text(path).collect()[0][0]
-    except Exception:
+        return spark.read.text(path).first()[0]
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None

@@ -12,7 +12,7 @@ from climhaz.operators.profile import describe_numeric
 from climhaz.plans.ingest import aligned_climate
 from climhaz.plans.labels import labels_of
 from climhaz.session import output_root
-from climhaz.sources.sinks import DEFAULT_RUN_ID, write_and_reload, write_table
+from climhaz.sources.sinks import new_run_id, write_and_reload, write_table
 from climhaz.sources.tables import read_table
 
 KEY = ["cell_id", "date"]
@@ -24,9 +24,10 @@ def feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def build_feature_table(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                        run_id: str = DEFAULT_RUN_ID) -> DataFrame:
+                        run_id: str | None = None) -> DataFrame:
     """Build the feature table in training column order; writes it and its
     summary statistics, and returns the written table."""
+    run_id = run_id or new_run_id()
     root = out_dir or output_root(spark)
     feats = write_and_reload(spark, feature_table(spark, base_dir), root, "features", run_id,
                              sort_within=KEY)

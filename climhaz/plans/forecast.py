@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from climhaz.operators import forecast as FC
 from climhaz.plans.features import climate_baseline
 from climhaz.session import output_root
-from climhaz.sources.sinks import DEFAULT_RUN_ID, write_table
+from climhaz.sources.sinks import new_run_id, write_table
 from climhaz.sources.tables import HOURLY_ARRAYS, read_table
 
 
@@ -16,9 +16,10 @@ def _payloads(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def validate_payloads(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                      run_id: str = DEFAULT_RUN_ID) -> DataFrame:
+                      run_id: str | None = None) -> DataFrame:
     """Status, first failing reason and deliveries per payload id; rejected
     payloads are written to a quarantine table with their reason."""
+    run_id = run_id or new_run_id()
     payloads = _payloads(spark, base_dir)
     write_table(FC.rejected_payloads(payloads), out_dir or output_root(spark), "payload_quarantine", run_id)
     return FC.payload_status(payloads)

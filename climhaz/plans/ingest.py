@@ -12,7 +12,7 @@ from climhaz.operators import clean as C
 from climhaz.operators.profile import profile_columns
 from climhaz.session import output_root
 from climhaz.sources import files as FS
-from climhaz.sources.sinks import DEFAULT_RUN_ID, write_and_reload, write_table
+from climhaz.sources.sinks import new_run_id, write_and_reload, write_table
 from climhaz.sources.tables import SOURCE_MEASURES, read_table
 
 SOURCES = ["rain_daily", "land_daily", "atmos_daily"]
@@ -55,7 +55,7 @@ def date_coverage(sources: dict[str, DataFrame], cells: DataFrame | None = None,
 
 
 def clean_climate_sources(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                          run_id: str = DEFAULT_RUN_ID) -> DataFrame:
+                          run_id: str | None = None) -> DataFrame:
     """Clean the three daily sources and align them into one wide table per
     cell and day. Writes the aligned table under the run id, column profiles
     of each source before and after cleaning, and per-source date coverage.
@@ -63,6 +63,7 @@ def clean_climate_sources(spark: SparkSession, base_dir: str, out_dir: str | Non
     Each cleaned source is written once and read back, because both the
     profiles and the alignment use it: its de-duplication shuffle and
     per-cell sign check then run once, not once per use."""
+    run_id = run_id or new_run_id()
     root = out_dir or output_root(spark)
     raw = {s: read_table(spark, base_dir, s) for s in SOURCES}
     cleaned = {s: write_and_reload(spark, C.clean_source(raw[s], s), root, f"cleaned_{s}", run_id) for s in SOURCES}
@@ -87,9 +88,10 @@ def common_source_dates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def clean_station_panel(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                        run_id: str = DEFAULT_RUN_ID) -> DataFrame:
+                        run_id: str | None = None) -> DataFrame:
     """Cleaned station panel; writes the panel, its distinct locations and
     column profiles before and after cleaning."""
+    run_id = run_id or new_run_id()
     root = out_dir or output_root(spark)
     raw = read_table(spark, base_dir, "station_daily")
     panel = write_and_reload(spark, C.clean_station_panel(raw), root, "station_panel", run_id)
@@ -102,9 +104,10 @@ def clean_station_panel(spark: SparkSession, base_dir: str, out_dir: str | None
 
 
 def ingest_point_exports(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                         run_id: str = DEFAULT_RUN_ID) -> DataFrame:
+                         run_id: str | None = None) -> DataFrame:
     """Parse landed point files into one row per file and date; writes the
     point series and up to 15 preamble lines per file as metadata."""
+    run_id = run_id or new_run_id()
     root = out_dir or output_root(spark)
     split = FS.split_point_files(read_table(spark, base_dir, "point_files"))
     write_table(FS.preamble_lines(split), root, "point_file_preambles", run_id)

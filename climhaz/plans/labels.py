@@ -15,7 +15,7 @@ from climhaz.operators.labels import (
 )
 from climhaz.operators.common import series_window
 from climhaz.session import output_root
-from climhaz.sources.sinks import DEFAULT_RUN_ID, write_and_reload, write_table
+from climhaz.sources.sinks import new_run_id, write_and_reload, write_table
 from climhaz.sources.tables import STATION_KEY, read_table
 
 LABEL_COLUMNS = ["cell_id", "date", *TARGET_COLUMNS]
@@ -29,12 +29,13 @@ def labels_of(spark: SparkSession, base_dir: str, country: str = DEFAULT_COUNTRY
 
 
 def build_hazard_labels(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                        run_id: str = DEFAULT_RUN_ID, country: str = DEFAULT_COUNTRY) -> DataFrame:
+                        run_id: str | None = None, country: str = DEFAULT_COUNTRY) -> DataFrame:
     """Label every cell-day with flood, heatwave and compound targets.
 
     Writes the label table (with thresholds alongside) and the per-cell
     threshold table, and returns the labels read back from the written files.
     """
+    run_id = run_id or new_run_id()
     root = out_dir or output_root(spark)
     labels = write_and_reload(spark, labels_of(spark, base_dir, country), root, "hazard_labels",
                               run_id, sort_within=["cell_id", "date"])
@@ -58,9 +59,10 @@ def heat_threshold_approx(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def clean_flood_events(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                       run_id: str = DEFAULT_RUN_ID, country: str = DEFAULT_COUNTRY) -> DataFrame:
+                       run_id: str | None = None, country: str = DEFAULT_COUNTRY) -> DataFrame:
     """Events mentioning ``country`` with their date interval; writes the
     clean event table and a kept/total count report."""
+    run_id = run_id or new_run_id()
     raw = read_table(spark, base_dir, "flood_events")
     root = out_dir or output_root(spark)
     clean = write_and_reload(spark, select_flood_events(raw, country), root, "clean_flood_events", run_id)

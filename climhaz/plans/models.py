@@ -149,24 +149,26 @@ def train_hazard_models(spark: SparkSession, base_dir: str, out_dir: str | None
     models), writes validation and test scores and the test metric table,
     and returns the test scores."""
     data = training_data(spark, base_dir, out_dir, "train_hazard_models")
+    fitted: dict[tuple[str, str], object] = {}
 
     def train(task: tuple[str, str]) -> DataFrame | None:
         target, family = task
         model, info = fit_family(data, family, target)
         if model is None:
             return None
-        MD.save_model(model, f"{data.folder}/bundle/{family}/{target}")
-        MD.write_json(spark, json.dumps(info, default=str), f"{data.folder}/bundle/{family}/{target}_settings")
+        fitted[target, family] = model
+        MD.save_model(model, f"{data.folder}/{family}/{target}")
+        MD.write_json(spark, json.dumps(info, default=str), f"{data.folder}/{family}/{target}_settings")
         scored = MD.score(model, data.rows(target, splits=("validation", "test")))
         return scored.select(*KEY, "split", F.lit(target).alias("target"), F.lit(family).alias("model"),
                              F.col(MD.TARGETS[target]).cast("int").alias("y"), "p")
 
     tasks = [(target, family) for target in MD.TARGETS for family in FAMILIES]
     parts = [p for p in run_all(train, tasks) if p is not None]
-    MD.write_json(spark, data.preparation.to_json(), f"{data.folder}/bundle/preparation")
-    scores = _union(parts)
-    write_table(scores, data.folder, "scores")
-    written = spark.read.parquet(f"{data.folder}/scores/run_id=latest")
+    train_bundle(data, fitted).save(spark, f"{data.folder}/bundle")
+    if not parts:
+        return spark.createDataFrame([], "cell_id long, date date, target string, model string, y int, p double")
+    written = spark.read.parquet(write_table(_union(parts), data.folder, "scores"))
     test = written.filter(F.col("split") == "test")
     write_table(M.scoreboard(test, ["target", "model"]), data.folder, "metrics")
     return test.select(*KEY, "target", "model", "y", "p")
@@ -220,10 +222,21 @@ def expanding_stack(data: TrainingData, target: str, splits=("train", "validatio
         if pos == 0 or neg == 0:
             oof = None
     if oof is None:
-        return None
+        oof = _scored_by_own_models(rows, label)
     return MD.fit_stack(rows, oof, label, MD.DEFAULT_BASES)
 
 
+def _scored_by_own_models(rows: DataFrame, label: str) -> DataFrame | None:
+    """All rows scored by bases that were fitted on them: what a stack falls back to if
+    the held-out rows hold one class. None if all rows do."""
+    models = run_all(lambda base: MD.fit(rows, base[0], label, base[1]), MD.DEFAULT_BASES)
+    if any(model is None for model in models):
+        return None
+    for model, column in zip(models, MD.BASE_COLUMNS):
+        rows = MD.score(model, rows, column)
+    return rows.select(*KEY, label, *MD.BASE_COLUMNS)
+
+
 def expanding_stack_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per target: leakage-free stack fitted on train plus validation."""
     data = training_data(spark, base_dir, None, "expanding_stack")
@@ -260,10 +273,11 @@ class Bundle:
     heatwave: object
     compound: MD.Stack
 
-    def score(self, feature_rows: DataFrame, forward_fill: bool = True, key: str = "cell_id") -> DataFrame:
+    def score(self, feature_rows: DataFrame) -> DataFrame:
         """flood_p, heatwave_p, compound_p and the stack's base scores per row,
-        features selected by name in training order."""
-        prepared = self.preparation.apply(feature_rows, forward_fill, key)
+        features selected by name in training order. Gaps take the training means, so a
+        row's scores depend on that row alone."""
+        prepared = self.preparation.apply(feature_rows, forward_fill=False)
         prepared = MD.assemble(prepared, MD.feature_set("flood"), ALL_VECTOR)
         prepared = MD.assemble(prepared, MD.feature_set("heatwave"), HEAT_VECTOR)
         s = MD.score(self.flood, prepared.withColumn("features", F.col(ALL_VECTOR)), "flood_p")
@@ -292,11 +306,14 @@ class Bundle:
                       MD.load_model("boosted_depth", f"{path}/heatwave"), load_stack(f"{path}/compound"))
 
 
-def train_bundle(data: TrainingData) -> Bundle:
+def train_bundle(data: TrainingData, fitted: dict[tuple[str, str], object] | None = None) -> Bundle:
     """Serving models: forest for flood, depth booster for heatwave (first
     sampled settings), and the expanding-fold stack for compound. A target
-    whose training rows hold one class is served its training positive rate."""
+    whose training rows hold one class is served its training positive rate.
+    ``fitted`` may hold models by (target, family), which are then taken as they are."""
     def served(family: str, target: str):
+        if fitted and (target, family) in fitted:
+            return fitted[target, family]
         setting = MD.sample_settings(family)[0]
         return MD.fit_or_constant(data.rows(target, "train"), family, MD.TARGETS[target], setting)
 
@@ -309,8 +326,10 @@ def train_bundle(data: TrainingData) -> Bundle:
 
     flood, heatwave, compound = run_all(part, ["flood", "heatwave", "compound"])
     if compound is None:
-        rate = MD.fit_or_constant(data.rows("compound", "train"), "logistic", MD.TARGETS["compound"])
-        compound = MD.Stack([], rate if isinstance(rate, MD.ConstantScore) else MD.ConstantScore(0.0))
+        positive, negative = MD.class_counts(data.rows("compound", "train"), MD.TARGETS["compound"])
+        if positive and negative:
+            raise RuntimeError("the compound stack could not be fitted although both classes occur")
+        compound = MD.Stack([], MD.ConstantScore(float(positive > 0)))
     return Bundle(data.preparation, flood, heatwave, compound)
 
 

@@ -1,22 +1,26 @@
 """Writers for job outputs.
 
 Tables are written under ``<root>/<name>/run_id=<run_id>``: the same layout as
-``partitionBy("run_id")``, so each run replaces only its own folder and a
-re-run of a failed job is idempotent.
+``partitionBy("run_id")``. Each call is a run of its own unless it names one; a failed
+job that is run again under its name replaces only its own folder.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-DEFAULT_RUN_ID = "latest"
+def new_run_id() -> str:
+    """A name for one run: later runs never replace the files it wrote."""
+    return uuid.uuid4().hex[:12]
 
 
-def table_location(root: str, name: str, run_id: str = DEFAULT_RUN_ID) -> str:
-    return f"{root.rstrip('/')}/{name}/run_id={run_id}"
+def table_location(root: str, name: str, run_id: str | None = None) -> str:
+    return f"{root.rstrip('/')}/{name}/run_id={run_id or new_run_id()}"
 
 
-def write_table(df: DataFrame, root: str, name: str, run_id: str = DEFAULT_RUN_ID,
+def write_table(df: DataFrame, root: str, name: str, run_id: str | None = None,
                 fmt: str = "parquet", sort_within: list[str] | None = None) -> str:
     """Write ``df`` as table ``name`` of run ``run_id``; returns the folder."""
     path = table_location(root, name, run_id)
@@ -32,7 +36,7 @@ def write_table(df: DataFrame, root: str, name: str, run_id: str = DEFAULT_RUN_I
 
 
 def write_and_reload(spark: SparkSession, df: DataFrame, root: str, name: str,
-                     run_id: str = DEFAULT_RUN_ID, sort_within: list[str] | None = None) -> DataFrame:
+                     run_id: str | None = None, sort_within: list[str] | None = None) -> DataFrame:
     """Write ``df`` as a Parquet table and return a DataFrame over the written
     files, which cuts the lineage for every later step."""
     path = write_table(df, root, name, run_id, "parquet", sort_within)

@@ -1,11 +1,10 @@
 """Structured Streaming over landed forecast payloads.
 
-Payload files land in a folder. The stream reads them in arrival order,
-drops re-deliveries with bounded state (copies carry the same arrival time,
-so a watermark on it lets old payload ids expire), and hands each micro-batch
-to the batch operators. Every micro-batch writes to its own ``batch_id``
-folder with overwrite, so a batch replayed after a failure replaces its own
-output and a restart from the checkpoint neither loses nor repeats payloads.
+Payloads may arrive in any order and any number of days late, so no watermark is
+used. Each micro-batch drops the payloads whose ids earlier batches have written, and
+writes its own ids and results to ``batch_id`` folders with overwrite. A batch that is
+replayed after a failure leaves its own ids out of that comparison and replaces its
+output, so a restart from the checkpoint neither loses nor repeats payloads.
 """
 
 from __future__ import annotations
@@ -19,50 +18,50 @@ from climhaz.operators import forecast as FC
 from climhaz.sources.tables import SCHEMAS
 
 PAYLOAD_PATTERN = "forecast_payloads*.parquet"
-DEDUPE_DELAY = "7 days"
 DAILY_OUTPUT = "payload_daily"
 QUARANTINE_OUTPUT = "payload_quarantine"
+SEEN_OUTPUT = "payload_ids"
 
 
-def payload_stream(spark: SparkSession, landing_dir: str, pattern: str = PAYLOAD_PATTERN,
-                   max_files: int = 1, dedupe_delay: str = DEDUPE_DELAY) -> DataFrame:
-    """Landed payload files as a stream, one row per first delivery of a
-    payload id, with the first failing check in ``reason``."""
-    stream = (
+def payload_stream(spark: SparkSession, landing_dir: str, pattern: str = PAYLOAD_PATTERN, max_files: int = 1) -> DataFrame:
+    """Landed payload files, or tables stored as folders of files, as a stream."""
+    return (
         spark.readStream.schema(SCHEMAS["forecast_payloads"])
         .option("maxFilesPerTrigger", max_files)
-        .option("pathGlobFilter", pattern)
-        .parquet(landing_dir)
+        .parquet(f"{landing_dir.rstrip('/')}/{pattern}")
     )
-    first = stream.withWatermark("received_at", dedupe_delay).dropDuplicates(["payload_id", "received_at"])
-    return FC.with_reason(first)
 
 
 def _batch_path(root: str, table: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/{table}/batch_id={batch_id}"
 
 
-def daily_batch_writer(out_root: str) -> Callable[[DataFrame, int], None]:
-    """foreachBatch body: quarantine rejected payloads, aggregate accepted
-    ones to local days; both written idempotently per batch id."""
+def first_deliveries(batch: DataFrame, out_root: str, batch_id: int) -> DataFrame:
+    """One row for each payload of the batch that no other batch has written."""
+    seen = batch.sparkSession.read.schema("payload_id long, batch_id long").parquet(f"{out_root.rstrip('/')}/{SEEN_OUTPUT}")
+    seen = seen.where(F.col("batch_id") != batch_id).select("payload_id")
+    return batch.dropDuplicates(["payload_id"]).join(seen, "payload_id", "left_anti")
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        rejected = batch.filter(F.col("reason").isNotNull())
-        rejected.write.mode("overwrite").parquet(_batch_path(out_root, QUARANTINE_OUTPUT, batch_id))
-        accepted = batch.filter(F.col("reason").isNull()).drop("reason")
-        daily = FC.daily_weather(FC.hourly_rows(accepted))
-        daily.write.mode("overwrite").parquet(_batch_path(out_root, DAILY_OUTPUT, batch_id))
 
-    return write
+def process_landed(spark: SparkSession, landing_dir: str, out_root: str, checkpoint: str,
+                   write_accepted: Callable[[DataFrame, int], None], pattern: str = PAYLOAD_PATTERN, max_files: int = 1) -> None:
+    """Process every landed payload file not yet processed, then stop. Payloads that fail
+    a check go to quarantine with the reason, the others to ``write_accepted``."""
+    nothing = spark.createDataFrame([], "payload_id long")
+    nothing.write.mode("overwrite").parquet(_batch_path(out_root, SEEN_OUTPUT, -1))
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        fresh = FC.with_reason(first_deliveries(batch, out_root, batch_id)).persist()
+        try:
+            fresh.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(_batch_path(out_root, QUARANTINE_OUTPUT, batch_id))
+            write_accepted(fresh.where(F.col("reason").isNull()).drop("reason"), batch_id)
+            fresh.select("payload_id").write.mode("overwrite").parquet(_batch_path(out_root, SEEN_OUTPUT, batch_id))
+        finally:
+            fresh.unpersist()
 
-def run_payload_daily(spark: SparkSession, landing_dir: str, out_root: str, checkpoint: str,
-                      pattern: str = PAYLOAD_PATTERN, max_files: int = 1) -> None:
-    """Process every landed payload file not yet processed, then stop
-    (``availableNow``); call again to pick up newly landed files."""
     query = (
         payload_stream(spark, landing_dir, pattern, max_files)
-        .writeStream.foreachBatch(daily_batch_writer(out_root))
+        .writeStream.foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -70,6 +69,15 @@ def run_payload_daily(spark: SparkSession, landing_dir: str, out_root: str, chec
     query.awaitTermination()
 
 
+def run_payload_daily(spark: SparkSession, landing_dir: str, out_root: str, checkpoint: str,
+                      pattern: str = PAYLOAD_PATTERN, max_files: int = 1) -> None:
+    """Daily weather of all landed payloads; call again to pick up new files."""
+    def write(accepted: DataFrame, batch_id: int) -> None:
+        FC.daily_weather(FC.hourly_rows(accepted)).write.mode("overwrite").parquet(_batch_path(out_root, DAILY_OUTPUT, batch_id))
+
+    process_landed(spark, landing_dir, out_root, checkpoint, write, pattern, max_files)
+
+
 def read_output(spark: SparkSession, out_root: str, table: str) -> DataFrame:
     """All micro-batches written so far for one output table."""
     return spark.read.parquet(f"{out_root.rstrip('/')}/{table}").drop("batch_id")
