@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from climhaz.llm.storage import stored, table
 
 SLOTS = 1000  # of a cycle, about; each source has one at least
-LANES = 64  # independent parts of a source whose documents are put in order apart
+LANE_ROWS = 100_000  # documents of a source that are put in order in one go, about
 BLOCK_SIZE = 100_000  # characters
 
 
@@ -66,12 +66,14 @@ def mix_sources(docs: DataFrame, size: str = "length(text)", weights: dict[str,
 
     Every row stays; sort by the position and the order to read the mix. ``docs`` needs
     ``doc_id`` and ``source``; a NULL source is one of its own, and a NULL size counts as 0. A document belongs to the
-    block in which it starts. Documents of a source are ordered by a hash of their ids, in
-    lanes that are summed apart, so no task holds a whole source.
+    block in which it starts. Documents of a source are ordered by a hash of their ids. Lanes are
+    ranges of the hash that are summed apart, so no task holds a whole source; their number grows with
+    the documents and does not change the order.
     """
     added = ("mix_block", "mix_position", "mix_order")
     rows = docs.drop(*added).withColumn("_size", F.coalesce(F.expr(size).cast("long"), F.lit(0).cast("long")))
-    rows = rows.withColumn("_hash", F.xxhash64("doc_id")).withColumn("_lane", F.pmod("_hash", F.lit(LANES)).cast("int"))
+    bits = max(6, (docs.count() // LANE_ROWS).bit_length())
+    rows = rows.withColumn("_hash", F.xxhash64("doc_id")).withColumn("_lane", F.shiftrightunsigned("_hash", 64 - bits))
     lanes = stored(rows.groupBy("source", "_lane").agg(F.sum("_size").alias("size")), "source-lanes")
     plan = stored(cycle(target_slots(lanes.groupBy("source").agg(F.sum("size").alias("size")), weights, power, slots)), "mix-cycle")
 

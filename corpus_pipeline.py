@@ -26,9 +26,20 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies over runs of five words."""
-    copies = stored(near_duplicates(docs, words=5).where("NOT kept").select("doc_id"), "near-copies")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near copies over runs of five words.
+
+    Ids tell documents apart. Where an id is missing or repeated, the id and the text do,
+    and rows equal in both are one document.
+    """
+    shared = docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").select(F.col("doc_id").alias("_shared"))
+    shared = stored(shared, "shared-ids")
+    is_shared = F.col("doc_id").eqNullSafe(F.col("_shared"))
+    plain = docs.join(shared, is_shared, "left_anti").withColumn("_key", F.col("doc_id").cast("long"))
+    others = docs.join(shared, is_shared, "left_semi").withColumn("_key", F.xxhash64("doc_id", "text")).dropDuplicates(["_key"])
+    keyed = plain.unionByName(others)
+    found = near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text"), words=5)
+    copies = stored(found.where("NOT kept").select(F.col("doc_id").alias("_key")), "near-copies")
+    return keyed.join(copies, "_key", "left_anti").select(docs.columns)
 
 
 def blank_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -188,3 +188,18 @@ def test_pipeline_stages(spark, tmp_path, empty):
     packed = corpus_pipeline.run(spark, str(tmp_path))
     kept = near_duplicates.near_duplicates(docs).where("kept").count()
     assert packed.select("doc_id").distinct().count() == kept
+
+
+def test_pipeline_keeps_texts_under_a_repeated_id(spark):
+    long_text = " ".join(f"w{i}" for i in range(40))
+    rows = [(3, long_text), (5, long_text), (5, "another text under the same id"), (5, "another text under the same id"), (None, "no id at all here"), (None, long_text)]
+    docs = spark.createDataFrame([(i, t, "en", "a", len(t)) for i, t in rows], DOCS)
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "")
+    assert sorted(r.text for r in kept.collect()) == sorted({t for _, t in rows})
+
+
+def test_mix_order_does_not_depend_on_lanes(spark, monkeypatch):
+    docs = made_up_documents(spark)
+    few = sorted(map(tuple, mixing.mix_sources(docs).select("doc_id", "mix_position", "mix_order").collect()))
+    monkeypatch.setattr(mixing, "LANE_ROWS", 1)
+    assert sorted(map(tuple, mixing.mix_sources(docs).select("doc_id", "mix_position", "mix_order").collect())) == few
