@@ -58,6 +58,18 @@ def word_heads(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return heads, doc
 
 
+def _head_counts(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct word heads of each text, the text's number and how often each occurs. One text
+    is taken apart at a time, as words need far more memory than text."""
+    parts = [(np.zeros(0, np.uint64), np.zeros(0, np.int32), np.zeros(0, np.int32))]
+    for number, text in enumerate(texts):
+        heads, _ = word_heads(*arrays.text_bytes(pa.array([text], pa.large_string())))
+        names, count = np.unique(heads, return_counts=True)
+        parts.append((names, np.full(len(names), number, np.int32), count.astype(np.int32)))
+    heads, doc, count = (np.concatenate(x) for x in zip(*parts))
+    return heads, doc, count
+
+
 def _encoded(heads: np.ndarray) -> list[bytes]:
     raw = np.ascontiguousarray(heads.astype("<u8")).view(np.uint8).reshape(-1, 8)
     return [_CODE[np.frombuffer(b" " + row.tobytes().rstrip(b"\0") + b" ", np.uint8)[:HEAD + 1]].tobytes() for row in raw]
@@ -76,15 +88,17 @@ class ToxicityModel:
 
     def lengths(self, heads: np.ndarray) -> np.ndarray:
         """Compressed lengths of windows with the toxic and the ordinary dictionary."""
-        windows, found = _encoded(heads), []
-        for content in (self.toxic, self.ordinary):
+        found = np.zeros((2, len(heads)), np.int64)
+        for content, lengths in zip((self.toxic, self.ordinary), found):
             parameters = zstandard.ZstdCompressionParameters(**_PARAMETERS)
             words = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT) if len(content) >= 8 else None
             if words:
                 words.precompute_compress(compression_params=parameters)
             compress = zstandard.ZstdCompressor(dict_data=words, compression_params=parameters).compress
-            found.append([len(compress(x)) for x in windows])
-        return np.array(found, np.int64).reshape(2, -1)
+            for start in range(0, len(heads), 10_000):
+                windows = _encoded(heads[start:start + 10_000])
+                lengths[start:start + 10_000] = [len(compress(x)) for x in windows]
+        return found
 
     def hits(self, heads: np.ndarray) -> np.ndarray:
         toxic, ordinary = self.lengths(heads)
@@ -115,11 +129,10 @@ def fit_toxicity(texts: list[str], labels: list[int], toxic_share: float) -> Tox
     y = np.array(list(first.values()), np.int64)
     if len(set(y.tolist())) < 2:
         return ToxicityModel(b"", b"", weights=(4.0 if y.any() else -4.0, 0.0, 0.0))
-    heads, doc = word_heads(*arrays.text_bytes(pa.array(list(first), pa.large_string())))
+    heads, doc, count = _head_counts(list(first))
     names, index = np.unique(heads, return_inverse=True)
-    pairs = np.unique(doc * len(names) + index)
-    in_toxic = np.bincount(pairs % len(names), y[pairs // len(names)], len(names))
-    in_all = np.bincount(pairs % len(names), minlength=len(names))
+    in_toxic = np.bincount(index, y[doc], len(names))
+    in_all = np.bincount(index, minlength=len(names))
     in_ordinary = in_all - in_toxic
     expected = in_all * y.mean()
     with np.errstate(divide="ignore", invalid="ignore"):
@@ -135,13 +148,13 @@ def fit_toxicity(texts: list[str], labels: list[int], toxic_share: float) -> Tox
         return model
 
     toxic, ordinary = model.lengths(names)
-    n_words = np.bincount(doc, minlength=len(y))
+    n_words = np.bincount(doc, count, len(y))
     weight = np.where(y == 1, toxic_share / y.mean(), (1 - toxic_share) / (1 - y.mean()))
     best = np.inf
     for longest in np.unique(toxic[chosen]):
         for gain in (1, 3, 6):
             hit = (toxic <= longest) & (ordinary - toxic >= gain)
-            x = _features(np.bincount(doc, hit[index], len(y)), n_words)
+            x = _features(np.bincount(doc, hit[index] * count, len(y)), n_words)
             w = _logistic(x, y, weight)
             loss = np.sum(weight * np.logaddexp(0, np.where(y == 1, -1, 1) * (x @ w)))
             if loss < best - 1e-9:
