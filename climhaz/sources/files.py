@@ -27,11 +27,16 @@ def _lines(content: F.Column) -> F.Column:
     return F.when(last_empty, F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
 
 
-def split_point_files(files: DataFrame) -> DataFrame:
-    """Per file: its lines, the 1-based position of the end-of-preamble
-    marker (0 when absent), the header fields and the data lines."""
+def split_point_files(files: DataFrame, header_token: str | None = None) -> DataFrame:
+    """Per file: its lines, the 1-based position of the preamble's last line
+    (0 when absent), the header fields and the data lines. The preamble ends at
+    the marker or, in files without one, before the first line that holds ``header_token``."""
     staged = files.select("file_path", _lines(F.col("content")).alias("lines"))
-    staged = staged.withColumn("marker", F.array_position("lines", F.lit(END_MARKER)).cast("int"))
+    marker = F.array_position("lines", F.lit(END_MARKER))
+    if header_token is not None:
+        header = F.array_position(F.transform("lines", lambda line: line.contains(header_token)), F.lit(True))
+        marker = F.when(marker > 0, marker).otherwise(F.greatest(header - 1, F.lit(0)))
+    staged = staged.withColumn("marker", marker.cast("int"))
     return staged.select(
         "file_path", "lines", "marker",
         F.split(F.element_at("lines", F.col("marker") + 1), ",").alias("header"),

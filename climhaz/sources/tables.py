@@ -8,8 +8,11 @@ lets Spark prune columns and push filters into the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from climhaz.functions.columns import parse_day_any
+
 _D = T.DoubleType()
 _S = T.StringType()
 _L = T.LongType()
@@ -92,6 +95,18 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Headered CSV files with a declared schema. Header names must match it, and a value of another
+    type fails the job. Days in any known format become ``yyyy-MM-dd`` text; other text stays as it is."""
+    rows = spark.read.schema(schema).csv(path, header=True, enforceSchema=False, mode="FAILFAST", escape='"')
+    if "date" not in rows.columns:
+        return rows
+    return rows.withColumn("date", F.coalesce(F.date_format(parse_day_any("date"), "yyyy-MM-dd"), "date"))
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read raw table ``name`` from ``base_dir`` with its declared schema."""
+    """Read raw table ``name`` from ``base_dir`` with its declared schema. The Spark setting
+    ``climhaz.tables.csv`` lists, with commas, the tables that are stored as ``<name>.csv``."""
+    if name in spark.conf.get("climhaz.tables.csv", "").split(","):
+        return read_csv(spark, f"{base_dir.rstrip('/')}/{name}.csv", SCHEMAS[name])
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))

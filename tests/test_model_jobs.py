@@ -87,3 +87,22 @@ def test_area_of_billions_of_rows(spark):
     points = spark.createDataFrame([("g", 0.9, billions, 0, billions, 0, billions, billions), ("g", 0.1, 0, billions, billions, billions, billions, billions)],
                                    "g string, score double, pos long, neg long, tp long, fp long, P long, N long")
     assert M.areas(points, ["g"]).first().roc_auc == 1.0
+
+
+def test_evaluation_suite_has_every_section(spark, sf0001):
+    found = experiments.evaluate_hazard_models(spark, sf0001).cache()
+    sections = {r.section for r in found.select("section").distinct().collect()}
+    assert sections == {"scoreboard", "calibration", "lead_time", "comparison", "explanation", "ablation"}
+    assert found.groupBy("section", "target", "model", "variant", "metric").count().where("count > 1").isEmpty()
+    assert {r.variant for r in found.where("section = 'ablation'").select("variant").distinct().collect()} == set(experiments.feature_sets())
+
+
+def test_attributions_are_ranked(spark, sf0001):
+    found = experiments.shap_importance(spark, sf0001).cache()
+    ranked = found.groupBy("target", "feature", "rank", "mean_abs_attribution").agg(F.avg(F.abs("attribution")).alias("mean"))
+    rows = ranked.orderBy("target", "rank").collect()
+    assert rows and all(abs(r.mean - r.mean_abs_attribution) < 1e-9 for r in rows)
+    for target in {r.target for r in rows}:
+        own = [r for r in rows if r.target == target]
+        assert [r["rank"] for r in own] == list(range(1, len(models.MD.feature_set(target)) + 1))
+        assert [r["mean"] for r in own] == sorted((r["mean"] for r in own), reverse=True)
