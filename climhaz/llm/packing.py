@@ -1,10 +1,11 @@
 """Best-fit packing of documents into training sequences of fixed length.
 
-Documents are dealt to shards of bounded size, and each shard is packed by itself,
-largest pieces first. Bins are kept in order of their free space, and carry bitmaps of the
+Documents are dealt to shards of bounded size, by a hash or in runs of a given order, and
+each shard is packed by itself, largest pieces first. Bins are kept in order of their free space, and carry bitmaps of the
 sources and duplicate clusters they hold. A piece goes into the tightest bin that has room and
 holds neither its source nor its cluster: the search passes from one free space to its
-successor until a compatible bin is found, or opens a new one.
+successor until a compatible bin is found, or opens a new one. Bins are numbered in the order of
+their largest pieces' documents, so the sequences follow the order of the documents.
 """
 
 from __future__ import annotations
@@ -29,11 +30,14 @@ def best_fit(sizes: list[int], sources: list[int], clusters: list[int], capacity
     by_space: dict[int, dict[int, list[int]]] = defaultdict(lambda: defaultdict(list))  # free space, sources, bins
     spaces, held, n_bins = 0, [], 0
     place, offset = [0] * len(sizes), [0] * len(sizes)
+    bins_with: dict[int, int] = defaultdict(int)  # number of bins that hold a source
     for i in sorted(range(len(sizes)), key=lambda i: (-sizes[i], i)):
         size = sizes[i]
         source = 1 << sources[i] if sources[i] >= 0 else 0
         cluster = 1 << clusters[i] if clusters[i] >= 0 else 0
         above, space, chosen = spaces >> size, size, None
+        if source and bins_with[source] == n_bins:
+            above = 0
         while above and chosen is None:
             step = (above & -above).bit_length() - 1
             space, above = space + step, above >> step
@@ -54,12 +58,23 @@ def best_fit(sizes: list[int], sources: list[int], clusters: list[int], capacity
             held.append(0)
             n_bins += 1
         held[chosen] |= cluster
+        bins_with[source] += 1
         place[i], offset[i] = chosen, capacity - space
         by_space[space - size][mask | source].append(chosen)
         spaces |= 1 << (space - size)
     return place, offset
 
 
+def in_order(place: np.ndarray, offset: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """Bins numbered anew, in the order of the documents that they begin with."""
+    begins = offset == 0
+    first = np.full(place.max(initial=-1) + 1, len(doc))
+    np.minimum.at(first, place[begins], doc[begins])
+    number = np.empty(len(first), np.int64)
+    number[np.argsort(first, kind="stable")] = np.arange(len(first))
+    return number[place]
+
+
 def _codes(values: pa.ChunkedArray, repeated: bool) -> list[int]:
     """Small numbers for equal values; -1 for NULL and, if only ``repeated`` values
     can conflict, for those that occur once."""
@@ -84,7 +99,7 @@ def _pack(capacity: int, schema: pa.Schema):
                 length = np.minimum(size[doc] - piece * capacity, capacity)
                 source, cluster = np.array(_codes(group["source"], False)), np.array(_codes(group["cluster"], True))
                 place, offset = best_fit(length.tolist(), source[doc].tolist(), cluster[doc].tolist(), capacity)
-                bins = np.array(place, np.int64) + (group["shard"][0].as_py() << 32)
+                bins = in_order(np.array(place, np.int64), np.array(offset, np.int64), doc) + (group["shard"][0].as_py() << 32)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(bins), pa.array(offset, pa.int64()), group["doc_id"].combine_chunks().take(pa.array(doc)).cast(schema.field("doc_id").type),
                      pa.array(piece * capacity), pa.array(length)], schema=schema)
@@ -93,19 +108,26 @@ def _pack(capacity: int, schema: pa.Schema):
 
 
 def pack_documents(docs: DataFrame, size: str = "octet_length(text)", cluster: str = "sha2(lower(trim(text)), 256)",
-                   capacity: int = CAPACITY) -> DataFrame:
+                   capacity: int = CAPACITY, order: str | None = None) -> DataFrame:
     """``(bin_id, bin_offset, doc_id, doc_offset, length)``: where every piece of every document lies.
 
     ``docs`` needs ``doc_id`` and ``source``, and what the expressions for the size and the duplicate cluster
     read. Documents longer than a sequence are cut at multiples of ``capacity``. Empty ones
     have one piece of length 0. A NULL source or cluster conflicts with nothing.
+
+    ``order`` names a column with the documents' places 0, 1, 2, ...: sequences then hold documents that are
+    near each other in that order, and ``bin_id`` follows it.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"),
-                       F.coalesce(F.expr(size).cast("long"), F.lit(0).cast("long")).alias("size"), F.expr(cluster).cast("string").alias("cluster"))
-    shards = max(1, -(-docs.count() // SHARD_ROWS))
-    rows = rows.withColumn("shard", F.pmod(F.xxhash64("doc_id", "cluster", "size"), F.lit(shards)))
+                       F.coalesce(F.expr(size).cast("long"), F.lit(0).cast("long")).alias("size"), F.expr(cluster).cast("string").alias("cluster"),
+                       F.col(order or "doc_id").cast("long").alias("place"))
+    if order:
+        rows = rows.withColumn("shard", F.floor(F.col("place") / SHARD_ROWS))
+    else:
+        shards = max(1, -(-docs.count() // SHARD_ROWS))
+        rows = rows.withColumn("shard", F.pmod(F.xxhash64("doc_id", "cluster", "size"), F.lit(shards)))
     schema = pa.schema([(name, pa.int64()) for name in ("bin_id", "bin_offset", "doc_id", "doc_offset", "length")])
-    sorted_rows = rows.repartition("shard").sortWithinPartitions("shard", "doc_id")
+    sorted_rows = rows.repartition("shard").sortWithinPartitions("shard", "place")
     return sorted_rows.mapInArrow(_pack(capacity, schema), "bin_id long, bin_offset long, doc_id long, doc_offset long, length long")
 
 

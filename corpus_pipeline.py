@@ -15,7 +15,7 @@ from climhaz.llm.mixing import in_mix_order, mix_sources
 from climhaz.llm.near_duplicates import near_duplicates
 from climhaz.llm.packing import pack_documents
 from climhaz.llm.secrets import find_secrets, redact
-from climhaz.llm.storage import stored, table
+from climhaz.llm.storage import stored, table, with_places
 from climhaz.llm.toxicity import score_toxicity, train_toxicity
 
 
@@ -54,8 +54,9 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of every document in the training sequences."""
-    return pack_documents(docs)
+    """The place of every document in the training sequences, which follow the order of the stored
+    documents: reading them by ``bin_id`` keeps the sources in their shares."""
+    return pack_documents(with_places(docs, "_place"), order="_place")
 
 
 STAGES = [

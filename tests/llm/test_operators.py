@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from climhaz.llm import mixing, near_duplicates, nearest, packing, secrets, token_counts, token_files, top_products, toxicity
 from climhaz.llm.components import connected_components
+from climhaz.llm.storage import stored, with_places
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -190,6 +191,19 @@ def test_pipeline_stages(spark, tmp_path, empty):
     assert packed.select("doc_id").distinct().count() == kept
 
 
+def test_sequences_follow_the_order_of_the_mix(spark, monkeypatch):
+    monkeypatch.setattr(packing, "SHARD_ROWS", 50)
+    rows = [(i, f"{i} " * 700, "en", "a" if i < 300 else "b", 0) for i in range(400)]
+    mixed = stored(corpus_pipeline.mix(spark, spark.createDataFrame(rows, DOCS).repartition(7), ""), "mixed")
+    places = {r.doc_id: r.place for r in with_places(mixed, "place").collect()}
+    order = sorted(mixing.mix_sources(spark.createDataFrame(rows, DOCS)).collect(), key=lambda r: (r.mix_position, r.mix_order, r.doc_id))
+    assert [r.doc_id for r in order] == sorted(places, key=places.get) and sorted(places.values()) == list(range(400))
+    packed = sorted(corpus_pipeline.pack(spark, mixed, "").collect(), key=lambda r: r.bin_id)
+    assert [places[r.doc_id] // 50 for r in packed] == sorted(places[r.doc_id] // 50 for r in packed)
+    begins = [places[r.doc_id] for r in packed if r.bin_offset == 0]
+    assert begins == sorted(begins)
+
+
 def test_pipeline_keeps_texts_under_a_repeated_id(spark):
     long_text = " ".join(f"w{i}" for i in range(40))
     rows = [(3, long_text), (5, long_text), (5, "another text under the same id"), (5, "another text under the same id"), (None, "no id at all here"), (None, long_text)]
