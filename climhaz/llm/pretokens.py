@@ -2,7 +2,8 @@
 
 Byte-level BPE first splits a text into pre-tokens and then encodes each alone,
 so equal pre-tokens have equal ids. The split runs over a batch's bytes in NumPy,
-and the tokenizer sees each distinct pre-token once.
+and the tokenizer sees each distinct pre-token once. Texts that hold an added token, such
+as an end mark, are encoded whole, as are those with characters of other scripts.
 """
 
 from __future__ import annotations
@@ -83,7 +84,7 @@ class PretokenEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
-        self._tokenizer.encode_special_tokens = True
+        self._added = [token.content.encode() for token in self._tokenizer.get_added_tokens_decoder().values() if token.content]
         self.vocabulary_size = self._tokenizer.get_vocab_size()
         vocabulary = self._tokenizer.get_vocab(with_added_tokens=False)
         self._id_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
@@ -96,7 +97,19 @@ class PretokenEncoder:
         self._ids = np.zeros(0, np.uint32)
         self._bounds = np.zeros(1, np.int64)
 
-    def _encode(self, texts: list[str]) -> list[list[int]]:
+    def _with_added_tokens(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Numbers of the texts in which an added token begins."""
+        raw, found = data.tobytes(), []
+        for token in self._added:
+            at = raw.find(token)
+            while at >= 0:
+                found.append(int(np.searchsorted(offsets, at, "right")) - 1)
+                at = raw.find(token, max(at + 1, int(offsets[found[-1] + 1]) - len(token) + 1))
+        return np.array(found, np.int64)
+
+    def _encode(self, texts: list[str], whole: bool = False) -> list[list[int]]:
+        """Ids of pre-tokens, or of ``whole`` texts, where added tokens keep their own ids."""
+        self._tokenizer.encode_special_tokens = not whole
         return [x.ids for x in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _encode_pretokens(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -165,6 +178,7 @@ class PretokenEncoder:
         """Ids of all texts in one array, and the number of ids of each text."""
         data, offsets = arrays.text_bytes(column)
         plain = plain_texts(data, offsets)
+        plain[self._with_added_tokens(data, offsets)] = False
         starts = pretoken_starts(data, offsets)
         owner = np.searchsorted(offsets, starts, "right") - 1
         ends = np.append(starts[1:], len(data))
@@ -175,7 +189,7 @@ class PretokenEncoder:
         sizes = self._bounds[place + 1] - self._bounds[place]
         counts = np.bincount(owner, sizes, len(column)).astype(np.int64)
         others = np.flatnonzero(~plain)
-        encoded = self._encode([column[i].as_py() for i in others.tolist()])
+        encoded = self._encode([column[i].as_py() for i in others.tolist()], whole=True)
         counts[others] = [len(ids) for ids in encoded]
         ids = self._ids[spread(self._bounds[place], sizes)]
         if len(others):

@@ -122,6 +122,17 @@ def test_token_files_round_trip(spark):
     assert token_files.document_ids(shard, 3).tolist() == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
 
 
+def test_added_tokens_keep_their_ids():
+    import pyarrow as pa
+    from tokenizers import Tokenizer
+
+    content = token_files.read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = ["plain text", "one<|endoftext|>two <|endoftext|>", "", None, "<|endof", "text|> 漢字<|endoftext|>", "<|endoftext|>", "end"]
+    ids, counts = token_files.PretokenEncoder(content).encode(pa.array(texts))
+    want = [Tokenizer.from_str(content).encode(text or "", add_special_tokens=False).ids for text in texts]
+    assert [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])] == want and 50256 in want[1]
+
+
 def test_trie_counts_equal_all_segmentations():
     scores = {"a": -2.0, "b": -2.5, "ab": -3.0, "ba": -3.5, "aba": -5.5, "▁": -1.0, "▁a": -2.0}
 
