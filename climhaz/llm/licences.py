@@ -1,6 +1,7 @@
 """Licences of texts by TF-IDF cosine to notice templates, inherited along paths.
 
-Every line of every text is compared with short templates of licence notices. A file
+Windows of words of every text are compared with templates of licence notices and of
+passages by which full licence texts are known. A file
 without a notice takes the licence of the nearest directory above it that
 has a licence file (named LICENSE, COPYING or NOTICE).
 """
@@ -8,6 +9,7 @@ has a licence file (named LICENSE, COPYING or NOTICE).
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -19,36 +21,84 @@ from climhaz.llm.storage import stored, table
 
 LEAST_COSINE = 0.7
 
-# Wording by which each licence is usually announced.
-TEMPLATES = [
-    ("MIT", "Released under the MIT License"),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    ("MPL-2.0", "subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-    ("proprietary", "All rights reserved"),
-]
+GENERAL, FAMILY, EXACT = range(3)  # how much a notice tells; the most telling one in a text names its licence
+
+
+@dataclass(frozen=True)
+class Template:
+    """Wording by which a licence is announced, or by which its full text is known."""
+
+    licence: str
+    text: str
+    rank: int = EXACT
+
+
+def _templates() -> list[Template]:
+    gnu = {"GPL": "GNU General Public License", "LGPL": "GNU Lesser General Public License", "AGPL": "GNU Affero General Public License"}
+    named = [("MIT", "the MIT License"), ("ISC", "the ISC License"), ("Zlib", "the zlib License"), ("CC0-1.0", "CC0 1.0"),
+             ("BSD-2-Clause", "the BSD 2-Clause License"), ("BSD-3-Clause", "the BSD 3-Clause License"),
+             ("LGPL-2.0", "the GNU Library General Public License, version 2")]
+    named += [(f"{short}-{v}.0", f"the {name}, version {v}") for short, name in gnu.items() for v in (1, 2, 3) if (short, v) != ("LGPL", 1)]
+    named += [(f"{short}-{v}.0", f"the {short}v{v}") for short in gnu for v in (2, 3)]
+    named += [("LGPL-2.1", f"the {gnu['LGPL']}, version 2.1"), ("LGPL-2.1", "the LGPLv2.1")]
+    for short, name, versions in (("Apache", "Apache License", ("1.1", "2.0", "2")), ("MPL", "Mozilla Public License", ("1.1", "2.0")),
+                                  ("EPL", "Eclipse Public License", ("1.0", "2.0")), ("BSL", "Boost Software License", ("1.0",)), ("Artistic", "Artistic License", ("1.0", "2.0"))):
+        named += [(f"{short}-{v if '.' in v else v + '.0'}", f"the {name}, {word} {v}") for v in versions for word in ("version", "v.")]
+    for kind in ("", "-NC", "-SA", "-ND", "-NC-SA", "-NC-ND"):
+        long = kind.replace("NC", "NonCommercial").replace("SA", "ShareAlike").replace("ND", "NoDerivatives")
+        for v in ("1.0", "2.0", "2.5", "3.0", "4.0"):
+            named += [(f"CC-BY{kind}-{v}", f"CC BY{kind} {v}"), (f"CC-BY{kind}-{v}", f"a Creative Commons Attribution{long} {v} International License")]
+    found = [Template(licence, f"{verb} under {name}") for licence, name in named for verb in ("licensed", "released")]
+    found += [Template(short, f"{verb} under the {name}", FAMILY) for short, name in gnu.items() for verb in ("licensed", "released")]
+    found += [Template(licence, f"SPDX-License-Identifier: {licence}") for licence in dict.fromkeys(licence for licence, _ in named)]
+    for licence, v in (("GPL-2.0", "2"), ("GPL-3.0", "3"), ("LGPL-2.1", "2.1"), ("LGPL-3.0", "3"), ("AGPL-3.0", "3")):
+        found.append(Template(licence, f"under the terms of the {gnu[licence.split('-')[0]]} as published by the Free Software Foundation, either version {v} of the License"))
+    return found + [
+        Template("GPL-2.0", "GNU GENERAL PUBLIC LICENSE Version 2, June 1991"),
+        Template("GPL-3.0", "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+        Template("LGPL-2.1", "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999"),
+        Template("LGPL-3.0", "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+        Template("AGPL-3.0", "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007"),
+        Template("Apache-2.0", "Apache License Version 2.0, January 2004"),
+        Template("MPL-2.0", "Mozilla Public License Version 2.0 1. Definitions"),
+        Template("MPL-2.0", "subject to the terms of the Mozilla Public License, v. 2.0"),
+        Template("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
+        Template("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
+        Template("BSD-2-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted", FAMILY),
+        Template("BSD-3-Clause", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products"),
+        Template("Unlicense", "This is free and unencumbered software released into the public domain"),
+        Template("proprietary", "All rights reserved", GENERAL),
+    ]
+
+
+TEMPLATES = _templates()
+
+# Words that tell licences apart: a notice has all those of its template. It has none of
+# the second kind that the template lacks, as they name another licence.
+TELLING = """under spdx mit isc zlib cc0 bsd gnu gplv2 gplv3 lgplv2 lgplv3 agplv2 agplv3 gpl lgpl agpl apache mozilla mpl eclipse epl boost bsl artistic
+cc by creative attribution 0 1 2 3 4 5 permission charge fee redistribution endorse unencumbered rights reserved""".split()
+OTHER_LICENCE = "lesser library affero nc sa nd noncommercial sharealike noderivatives".split()
 
 _PLAIN = np.full(256, 0x20, np.uint8)  # letters and digits stay, line breaks too
 _PLAIN[[10, *range(ord("0"), ord("9") + 1), *range(ord("a"), ord("z") + 1), *range(128, 256)]] = [10, *range(ord("0"), ord("9") + 1), *range(ord("a"), ord("z") + 1), *range(128, 256)]
 _PLAIN[ord("A"):ord("Z") + 1] = np.arange(ord("a"), ord("z") + 1)
 
 
-def _words(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, line and text of every word; lines are numbered through all texts."""
+def _words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word and the number of its text."""
     data, offsets = arrays.text_bytes(column)
     plain = _PLAIN[data]
     starts, ends = arrays.word_spans(plain, offsets)
-    breaks = np.union1d(np.flatnonzero(plain == 10), offsets)
-    return arrays.span_hashes(plain, starts, ends), np.searchsorted(breaks, starts, "right"), np.searchsorted(offsets, starts, "right") - 1
+    return arrays.span_hashes(plain, starts, ends), np.searchsorted(offsets, starts, "right") - 1
 
 
-_hashes, _lines, _template = _words(pa.array([text for _, text in TEMPLATES]))
+_hashes, _template = _words(pa.array([t.text for t in TEMPLATES]))
 VOCABULARY = np.unique(_hashes)
 COUNTS = np.zeros((len(TEMPLATES), len(VOCABULARY)))
 np.add.at(COUNTS, (_template, np.searchsorted(VOCABULARY, _hashes)), 1)
+_TELLING, _OTHER = (np.isin(VOCABULARY, _words(pa.array([" ".join(words)]))[0]) for words in (TELLING + OTHER_LICENCE, OTHER_LICENCE))
+NEEDED = [np.flatnonzero((row > 0) & _TELLING) for row in COUNTS]
+BARRED = [(row == 0) & _OTHER for row in COUNTS]
 
 
 def _in_vocabulary(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -58,37 +108,56 @@ def _in_vocabulary(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _frequencies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in arrays.byte_slices(batches, "text"):
-        hashes, _, doc = _words(batch.column("text"))
+        hashes, doc = _words(batch.column("text"))
         at, known = _in_vocabulary(hashes)
         pairs = np.unique(doc[known] * len(VOCABULARY) + at[known])
         seen = np.bincount(pairs % len(VOCABULARY), minlength=len(VOCABULARY))
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(seen))), pa.array(seen.astype(np.int64))], ["word", "n"])
 
 
+def _similar_windows(code: np.ndarray, last: np.ndarray, first: np.ndarray, places: np.ndarray, k: int, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First words and cosines of the windows, as long as template k, that hold its telling words and
+    one of the words at ``places``. ``first`` and ``last`` bound the text of each word."""
+    size, n = int(COUNTS[k].sum()), len(VOCABULARY)
+    starts = np.unique(np.maximum(places[:, None] - np.arange(size), first[places][:, None]))
+    at = starts[:, None] + np.arange(size)
+    words = np.where(at < last[starts][:, None], code[np.minimum(at, len(code) - 1)], n + 1)  # n + 1: beyond the text
+    for need in NEEDED[k]:
+        right = (words == need).any(axis=1)
+        starts, words = starts[right], words[right]
+    right = ~np.append(BARRED[k], [False, False])[words].any(axis=1)
+    starts, words = starts[right], words[right]
+    template = COUNTS[k] * weight
+    dot = np.append(template * weight, [0, 0])[words].sum(axis=1)
+    repeats = np.where(words < n, (words[:, :, None] == words[:, None, :]).sum(axis=2), 1)
+    norm = (np.append(weight, [weight.max(), 0])[words] ** 2 * repeats).sum(axis=1)
+    return starts, dot / np.sqrt(norm * (template ** 2).sum())
+
+
 def _best_notice(weight: np.ndarray):
-    """The most similar line of each text. Words that no template has weigh as much as
-    the rarest one that some has."""
-    templates = COUNTS * weight
-    templates /= np.sqrt((templates ** 2).sum(axis=1, keepdims=True))
+    """The most telling and then most similar notice of each text. Windows of words are
+    compared, wherever lines break. Words that no template has weigh as much as the rarest one that some has."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.byte_slices(batches, "text"):
-            hashes, line, doc = _words(batch.column("text"))
+            hashes, doc = _words(batch.column("text"))
             at, known = _in_vocabulary(hashes)
-            best, cosine = np.full(batch.num_rows, -1), np.zeros(batch.num_rows)
-            if known.any():
-                lines, row = np.unique(line[known], return_inverse=True)
-                counts = np.bincount(row * len(VOCABULARY) + at[known], minlength=len(lines) * len(VOCABULARY)).reshape(len(lines), -1)
-                others = np.bincount(line[~known], minlength=line.max() + 1)[lines]
-                vectors = counts * weight
-                near = vectors @ templates.T / np.sqrt((vectors ** 2).sum(axis=1) + others * weight.max() ** 2)[:, None]
-                owner = np.zeros(len(lines), np.int64)
-                owner[row] = doc[known]
-                order = np.argsort(near.max(axis=1), kind="stable")
-                best[owner[order]], cosine[owner[order]] = near.argmax(axis=1)[order], near.max(axis=1)[order]
-            names = [TEMPLATES[i][0] if c >= LEAST_COSINE else None for i, c in zip(best.tolist(), cosine.tolist())]
+            code = np.where(known, at, len(VOCABULARY))
+            bounds = np.searchsorted(doc, np.arange(batch.num_rows + 1))
+            first, last = bounds[doc], bounds[doc + 1]
+            by_word = np.argsort(code, kind="stable")
+            edges = np.searchsorted(code[by_word], np.arange(len(VOCABULARY) + 1))
+            best = [(0, 0.0, 0, -1)] * batch.num_rows  # rank + 1, cosine, words, template
+            for k, needed in enumerate(NEEDED):
+                rarest = min(needed, key=lambda word: edges[word + 1] - edges[word])
+                places = by_word[edges[rarest]:edges[rarest + 1]]
+                for i in range(0, len(places), 500):
+                    starts, cosine = _similar_windows(code, last, first, places[i:i + 500], k, weight)
+                    for owner, c in zip(doc[starts].tolist(), np.round(cosine, 9).tolist()):
+                        best[owner] = max(best[owner], (TEMPLATES[k].rank + 1 if c >= LEAST_COSINE else 0, c, int(COUNTS[k].sum()), k))
+            names = [TEMPLATES[k].licence if rank else None for rank, _, _, k in best]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("path"), pa.array(names, pa.string()), pa.array(cosine)], ["doc_id", "path", "notice", "cosine"])
+                [batch.column("doc_id"), batch.column("path"), pa.array(names, pa.string()), pa.array([c for _, c, _, _ in best], pa.float64())], ["doc_id", "path", "notice", "cosine"])
 
     return run
 

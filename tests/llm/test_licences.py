@@ -24,3 +24,22 @@ def test_notices_and_inheritance(spark):
         "a/d/COPYING.txt": ("proprietary", None), "a/d/e/f.txt": ("proprietary", "a/d"), "other/f.txt": (None, None), "top.txt": (None, None),
     }
     assert find_licences(docs.limit(0), F.col("path")).isEmpty()
+
+
+def test_versions_and_notices_inside_lines(spark):
+    notices = {
+        "This work is licensed under the GNU General Public License, version 2.": "GPL-2.0",
+        "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0",
+        "This work is licensed under the GNU Affero General Public License, version 3.": "AGPL-3.0",
+        "Licensed under the GNU Lesser General Public License, version 2.1": "LGPL-2.1",
+        "GNU GENERAL PUBLIC LICENSE\n Version 2, June 1991\n\n Copyright (C) 1989, 1991": "GPL-2.0",
+        "it under the terms of the GNU General Public License as published by\nthe Free Software Foundation; either version 3 of the License, or": "GPL-3.0",
+        "Licensed under CC BY 4.0.": "CC-BY-4.0", "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0", "Licensed under CC BY-SA 3.0": "CC-BY-SA-3.0",
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted": "ISC",
+        "All rights reserved. Redistribution and use in source and binary forms, with or without\nmodification, are permitted": "BSD-2-Clause",
+        "SPDX-License-Identifier: Apache-2.0": "Apache-2.0", "All rights reserved.": "proprietary", "we discuss the MIT License today": None,
+    }
+    filler = "many other words stand on the same line and go on for a while "
+    docs = spark.createDataFrame([(i, filler * 3 + text + " " + filler * 3) for i, text in enumerate([*notices, "Released under the MIT License"])], "doc_id long, text string")
+    found = {r.doc_id: r.notice for r in find_licences(docs, F.lit(None)).collect()}
+    assert [found[i] for i in range(len(found))] == [*notices.values(), "MIT"]
