@@ -3,7 +3,8 @@
 Windows of words of every text are compared with templates of licence notices and of
 passages by which full licence texts are known. A file
 without a notice takes the licence of the nearest directory above it that
-has a licence file (named LICENSE, COPYING or NOTICE).
+has a licence file (named LICENSE, COPYING or NOTICE). Where a corpus keeps no file names, a
+text that is mainly a notice or a licence is the licence file of its directory.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ class Template:
     licence: str
     text: str
     rank: int = EXACT
+    full: int = 0  # words of the full licence text that the passage belongs to, about
 
 
 def _templates() -> list[Template]:
@@ -54,19 +56,19 @@ def _templates() -> list[Template]:
     for licence, v in (("GPL-2.0", "2"), ("GPL-3.0", "3"), ("LGPL-2.1", "2.1"), ("LGPL-3.0", "3"), ("AGPL-3.0", "3")):
         found.append(Template(licence, f"under the terms of the {gnu[licence.split('-')[0]]} as published by the Free Software Foundation, either version {v} of the License"))
     return found + [
-        Template("GPL-2.0", "GNU GENERAL PUBLIC LICENSE Version 2, June 1991"),
-        Template("GPL-3.0", "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
-        Template("LGPL-2.1", "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999"),
-        Template("LGPL-3.0", "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
-        Template("AGPL-3.0", "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007"),
-        Template("Apache-2.0", "Apache License Version 2.0, January 2004"),
-        Template("MPL-2.0", "Mozilla Public License Version 2.0 1. Definitions"),
+        Template("GPL-2.0", "GNU GENERAL PUBLIC LICENSE Version 2, June 1991", full=2900),
+        Template("GPL-3.0", "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007", full=5600),
+        Template("LGPL-2.1", "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999", full=4300),
+        Template("LGPL-3.0", "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007", full=1100),
+        Template("AGPL-3.0", "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007", full=5500),
+        Template("Apache-2.0", "Apache License Version 2.0, January 2004", full=1500),
+        Template("MPL-2.0", "Mozilla Public License Version 2.0 1. Definitions", full=2400),
         Template("MPL-2.0", "subject to the terms of the Mozilla Public License, v. 2.0"),
-        Template("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-        Template("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
-        Template("BSD-2-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted", FAMILY),
-        Template("BSD-3-Clause", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products"),
-        Template("Unlicense", "This is free and unencumbered software released into the public domain"),
+        Template("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software", full=165),
+        Template("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted", full=115),
+        Template("BSD-2-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted", FAMILY, 190),
+        Template("BSD-3-Clause", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products", full=220),
+        Template("Unlicense", "This is free and unencumbered software released into the public domain", full=210),
         Template("proprietary", "All rights reserved", GENERAL),
     ]
 
@@ -156,28 +158,31 @@ def _best_notice(weight: np.ndarray):
                     for owner, c in zip(doc[starts].tolist(), np.round(cosine, 9).tolist()):
                         best[owner] = max(best[owner], (TEMPLATES[k].rank + 1 if c >= LEAST_COSINE else 0, c, int(COUNTS[k].sum()), k))
             names = [TEMPLATES[k].licence if rank else None for rank, _, _, k in best]
+            mainly = [rank > 0 and 2 * max(size, TEMPLATES[k].full) >= words for (rank, _, size, k), words in zip(best, np.diff(bounds).tolist())]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("path"), pa.array(names, pa.string()), pa.array([c for _, c, _, _ in best], pa.float64())], ["doc_id", "path", "notice", "cosine"])
+                [batch.column("doc_id"), batch.column("path"), pa.array(names, pa.string()), pa.array([c for _, c, _, _ in best], pa.float64()),
+                 pa.array(mainly, pa.bool_())], ["doc_id", "path", "notice", "cosine", "mainly"])
 
     return run
 
 
-def find_licences(docs: DataFrame, path: Column) -> DataFrame:
+def find_licences(docs: DataFrame, path: Column, file_names: bool = True) -> DataFrame:
     """``(doc_id, path, notice, cosine, licence, licence_from)`` for every row: the notice found in its text,
     and the licence that holds, with the directory it is inherited from or NULL.
 
     ``docs`` needs ``doc_id`` and ``text``. NULL and empty texts have no notice; a NULL path inherits nothing.
-    If a directory has several licence files, the first name in order decides.
+    If a directory has several licence files, the first name in order decides. Without ``file_names`` in the
+    paths, licence files are known by their texts.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), path.cast("string").alias("path"), F.col("text").cast("string").alias("text"))
     seen = {r.word: r.n for r in rows.select("text").mapInArrow(_frequencies, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).collect()}
     total = docs.count()
     weight = np.log((1 + total) / (1 + np.array([seen.get(i, 0) for i in range(len(VOCABULARY))]))) + 1
-    found = stored(rows.mapInArrow(_best_notice(weight), "doc_id long, path string, notice string, cosine double"), "notices")
+    found = stored(rows.mapInArrow(_best_notice(weight), "doc_id long, path string, notice string, cosine double, mainly boolean"), "notices")
 
     found = found.withColumn("folder", F.regexp_extract("path", "^(.*)/[^/]*$", 1))
-    named = F.regexp_extract("path", "([^/]*)$", 1).rlike(r"(?i)^(licen[sc]e|copying|notice)(\..*)?$")
-    granted = found.where(named & F.col("notice").isNotNull()).groupBy(F.col("folder").alias("above"))
+    grants = F.col("mainly") if not file_names else F.regexp_extract("path", "([^/]*)$", 1).rlike(r"(?i)^(licen[sc]e|copying|notice)(\..*)?$")
+    granted = found.where(grants & F.col("notice").isNotNull()).groupBy(F.col("folder").alias("above"))
     granted = granted.agg(F.min_by("notice", "path").alias("granted"))
     parts = F.split("folder", "/")
     above = F.transform(F.sequence(F.lit(0), F.size(parts)), lambda n: F.array_join(F.slice(parts, 1, n), "/"))
@@ -190,4 +195,4 @@ def find_licences(docs: DataFrame, path: Column) -> DataFrame:
 
 def document_licences(spark, sf_dir: str) -> DataFrame:
     """Licence of every document; its source and language are its directories."""
-    return find_licences(table(spark, sf_dir, "documents"), F.concat_ws("/", "source", "lang", "doc_id"))
+    return find_licences(table(spark, sf_dir, "documents"), F.concat_ws("/", "source", "lang", "doc_id"), file_names=False)

@@ -43,3 +43,12 @@ def test_versions_and_notices_inside_lines(spark):
     docs = spark.createDataFrame([(i, filler * 3 + text + " " + filler * 3) for i, text in enumerate([*notices, "Released under the MIT License"])], "doc_id long, text string")
     found = {r.doc_id: r.notice for r in find_licences(docs, F.lit(None)).collect()}
     assert [found[i] for i in range(len(found))] == [*notices.values(), "MIT"]
+
+
+def test_a_text_that_is_mainly_a_licence_grants_it_to_its_directory(spark):
+    texts = {"a/en/1": "Short title.\nReleased under the MIT License.", "a/en/2": "no notice here", "a/en/3/4": "nor here", "a/fr/5": "other directory",
+             "b/en/6": "word " * 90 + "All rights reserved.", "b/en/7": "no notice"}
+    docs = spark.createDataFrame([(i, p, t) for i, (p, t) in enumerate(texts.items())], "doc_id long, path string, text string")
+    found = {r.path: (r.licence, r.licence_from) for r in find_licences(docs, F.col("path"), file_names=False).collect()}
+    assert found == {"a/en/1": ("MIT", None), "a/en/2": ("MIT", "a/en"), "a/en/3/4": ("MIT", "a/en"), "a/fr/5": (None, None),
+                     "b/en/6": ("proprietary", None), "b/en/7": (None, None)}
