@@ -3,8 +3,9 @@
 Each source's documents are cut into blocks of equal size. With a share of n of the W
 slots of a cycle, a source's j-th block is released at slot floor(j * W / n) and due by
 slot ceil((j + 1) * W / n). The earliest deadline among released blocks gets each slot.
-So at every moment each source is less than one block away from its exact share, until it has no
-blocks left. The schedule repeats after W slots, so it is computed for one cycle only.
+So in a cycle each source is always less than one block away from its share. Shares are
+rarely whole numbers of slots: what rounding gives or takes in one cycle is carried to the next. So at every moment each
+source is less than two blocks away from its exact share, until it has no blocks left; then the others share its slots.
 """
 
 from __future__ import annotations
@@ -14,22 +15,63 @@ from pyspark.sql import functions as F
 
 from climhaz.llm.storage import stored, table
 
-SLOTS = 1000  # of a cycle, about; each source has one at least
+SLOTS = 1000  # of a cycle
 LANE_ROWS = 100_000  # documents of a source that are put in order in one go, about
 BLOCK_SIZE = 100_000  # characters
 
 
-def target_slots(totals: DataFrame, weights: dict[str, float] | None, power: float, slots: int) -> DataFrame:
-    """``(source, slots)`` from given weights, or from the sources' sizes to a power.
-    A source that ``weights`` doesn't name has the smallest share, one slot."""
+def target_weights(totals: DataFrame, weights: dict[str, float] | None, power: float, slots: int) -> DataFrame:
+    """``(source, weight)`` from given weights, or from the sources' sizes to a power.
+    A source that ``weights`` doesn't name has one slot of a cycle."""
     if weights is None:
         weight = F.pow(F.greatest("size", F.lit(1)).cast("double"), F.lit(power))
     else:
         known = F.create_map(*[F.lit(x) for pair in weights.items() for x in pair]) if weights else F.lit(None).cast("map<string,double>")
         weight = F.coalesce(known[F.col("source")].cast("double"), F.lit(0.0))
-    shares = totals.select("source", weight.alias("weight"))
-    share = F.col("weight") / F.greatest(F.sum("weight").over(Window.partitionBy(F.lit(0))), F.lit(1e-300))
-    return shares.select("source", F.greatest(F.lit(1), F.round(share * slots)).cast("int").alias("slots"))
+    total = F.sum("weight").over(Window.partitionBy(F.lit(0)))
+    least = F.when(total > 0, total / slots).otherwise(1.0)
+    return totals.withColumn("weight", weight).withColumn("weight", F.when(F.col("weight") > 0, F.col("weight")).otherwise(least))
+
+
+def schedule(totals: DataFrame, slots: int) -> DataFrame:
+    """``(source, block, position)`` for at least ``blocks`` blocks of each source, from
+    ``(source, weight, blocks)``. Cycles are filled apart from each other, once their slots are dealt out."""
+    listed = totals.agg(F.array_sort(F.collect_list(F.struct("source", F.col("weight").cast("double").alias("weight"), F.col("blocks").cast("long").alias("blocks")))).alias("all"))
+    listed = listed.where("size(all) > 0").withColumn("slots", F.lit(slots).cast("long"))
+    cycles = listed.select("all", F.posexplode(F.expr(_DEAL_SLOTS)).alias("cycle", "dealt")).repartition("cycle")
+    shares = "filter(transform(all, (x, i) -> named_struct('source', x.source, 'slots', CAST(dealt.n[i] AS int), 'given', dealt.given[i])), x -> x.slots > 0)"
+    cycles = cycles.select("cycle", F.expr(shares).alias("all")).withColumn("w", F.expr("aggregate(all, 0, (s, x) -> s + x.slots)"))
+    turns = cycles.withColumn("plan", F.expr(_EARLIEST_DEADLINE_FIRST)).select("cycle", "all", F.posexplode("plan").alias("slot", "x"))
+    return turns.select(F.expr("all[x.i].source").alias("source"), F.expr("all[x.i].given + x.turn").alias("block"),
+                        (F.col("cycle").cast("long") * slots + F.col("slot")).alias("position"))
+
+
+# Deals the slots of cycle after cycle to the sources that have blocks left: the whole part
+# of what each is owed, and the slots left over to the largest fractions. The state holds the blocks given so
+# far, what each source is still owed (less than a block), and the slots of all cycles.
+_DEAL_SLOTS = """
+aggregate(
+    sequence(0L, 2 * (aggregate(all, 0L, (s, x) -> s + x.blocks) DIV slots + size(all))),
+    named_struct('given', array_repeat(0L, size(all)), 'owed', array_repeat(0D, size(all)),
+                 'cycles', CAST(array() AS array<struct<given:array<bigint>,n:array<bigint>>>)),
+    (s, t) -> aggregate(
+        filter(array(aggregate(all, named_struct('i', 0, 'weight', 0D, 'owed', 0D), (sum, x) -> IF(s.given[sum.i] < x.blocks,
+            named_struct('i', sum.i + 1, 'weight', sum.weight + x.weight, 'owed', sum.owed + s.owed[sum.i]),
+            named_struct('i', sum.i + 1, 'weight', sum.weight, 'owed', sum.owed)))), sum -> sum.weight > 0),
+        s,
+        (old, sum) -> transform(array(transform(all, (x, i) -> IF(old.given[i] < x.blocks, x.weight / sum.weight * (slots - sum.owed) + old.owed[i], 0D))),
+            want -> transform(array(transform(want, x -> greatest(0L, CAST(floor(x + 1e-9D) AS bigint)))),
+            whole -> transform(array(slots - aggregate(whole, 0L, (a, x) -> a + x)),
+            rest -> transform(array(IF(rest = 0, NULL, array_sort(filter(
+                transform(want, (x, i) -> named_struct('key', IF(rest > 0, whole[i] - x, x - whole[i]), 'i', i)),
+                x -> old.given[x.i] < all[x.i].blocks AND (rest > 0 OR whole[x.i] > 0))))),
+            ranked -> transform(array(IF(rest = 0, NULL, ranked[CAST(least(abs(rest), size(ranked)) AS int) - 1])),
+            edge -> transform(array(transform(whole, (n, i) -> n + IF(edge IS NOT NULL AND old.given[i] < all[i].blocks AND (rest > 0 OR n > 0)
+                AND named_struct('key', IF(rest > 0, n - want[i], want[i] - n), 'i', i) <= edge, CAST(sign(rest) AS bigint), 0L))),
+            n -> named_struct('given', zip_with(old.given, n, (a, b) -> a + b), 'owed', zip_with(want, n, (a, b) -> a - b),
+                              'cycles', concat(old.cycles, array(named_struct('given', old.given, 'n', n)))))[0])[0])[0])[0])[0])[0]),
+    s -> s.cycles)
+"""
 
 
 def cycle(shares: DataFrame) -> DataFrame:
@@ -75,22 +117,20 @@ def mix_sources(docs: DataFrame, size: str = "length(text)", weights: dict[str,
     bits = max(6, (docs.count() // LANE_ROWS).bit_length())
     rows = rows.withColumn("_hash", F.xxhash64("doc_id")).withColumn("_lane", F.shiftrightunsigned("_hash", 64 - bits))
     lanes = stored(rows.groupBy("source", "_lane").agg(F.sum("_size").alias("size")), "source-lanes")
-    plan = stored(cycle(target_slots(lanes.groupBy("source").agg(F.sum("size").alias("size")), weights, power, slots)), "mix-cycle")
+    totals = lanes.groupBy("source").agg(F.sum("size").alias("size")).withColumn("blocks", F.floor(F.col("size") / block_size) + 1)
+    plan = stored(schedule(target_weights(totals, weights, power, slots), slots), "mix-schedule")
 
     before = Window.partitionBy("source").orderBy("_lane").rowsBetween(Window.unboundedPreceding, -1)
-    shares = plan.select(F.col("source").alias("_s"), "slots", "cycle_slots").distinct()
     lanes = lanes.withColumn("lane_start", F.coalesce(F.sum("size").over(before), F.lit(0)))
-    lanes = lanes.join(shares, lanes.source.eqNullSafe(shares._s)).select("_s", F.col("_lane").alias("_l"), "lane_start", "slots", "cycle_slots")
-    lanes = stored(lanes, "lane-starts")
+    lanes = stored(lanes.select(F.col("source").alias("_s"), F.col("_lane").alias("_l"), "lane_start"), "lane-starts")
 
     inside = Window.partitionBy("source", "_lane").orderBy("_hash", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumn("_before", F.coalesce(F.sum("_size").over(inside), F.lit(0)))
     rows = rows.join(lanes, rows.source.eqNullSafe(lanes._s) & (rows._lane == lanes._l))
     rows = rows.withColumn("mix_order", F.col("lane_start") + F.col("_before"))
-    rows = rows.withColumn("mix_block", F.floor(F.col("mix_order") / block_size)).withColumn("_turn", F.col("mix_block") % F.col("slots"))
-    turns = plan.select(F.col("source").alias("_p"), "turn", "slot")
-    rows = rows.join(turns, rows.source.eqNullSafe(turns._p) & (rows._turn == turns.turn))
-    rows = rows.withColumn("mix_position", F.floor(F.col("mix_block") / F.col("slots")) * F.col("cycle_slots") + F.col("slot"))
+    rows = rows.withColumn("mix_block", F.floor(F.col("mix_order") / block_size))
+    plan = plan.select(F.col("source").alias("_p"), F.col("block").alias("_block"), F.col("position").alias("mix_position"))
+    rows = rows.join(plan, rows.source.eqNullSafe(plan._p) & (rows.mix_block == plan._block))
     return rows.select(*[f"`{name}`" for name in docs.drop(*added).columns], *added)
 
 

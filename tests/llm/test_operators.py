@@ -178,6 +178,22 @@ def test_sources_stay_within_a_block_of_their_share(spark):
     assert sorted(r.doc_id for r in mixed.collect()) == sorted(r.doc_id for r in docs.collect())
 
 
+@pytest.mark.parametrize("weights, slots", [([1 / 3] + [2 / 3 / 150] * 150, 40), ([0.5, 0.2503, 0.1249, 0.1248], 100)])
+def test_exact_shares_hold_over_many_cycles(spark, weights, slots):
+    totals = spark.createDataFrame([(f"s{i:03}", w, int(2000 * w) + 1) for i, w in enumerate(weights)], "source string, weight double, blocks long")
+    rows, taken = sorted(mixing.schedule(totals, slots).collect(), key=lambda r: r.position), Counter()
+    blocks = {r.source: r.blocks for r in totals.collect()}
+    lasting = next(t for t, row in enumerate(rows) if row.block + 1 == blocks[row.source])  # until a source ends
+    assert lasting > 10 * slots
+    assert [r.position for r in rows] == list(range(len(rows)))
+    for t, row in enumerate(rows, 1):
+        assert row.block == taken[row.source]
+        taken[row.source] += 1
+        if t <= lasting:
+            assert all(abs(taken[f"s{i:03}"] - w * t) < 2 for i, w in enumerate(weights))
+    assert all(taken[r.source] >= r.blocks for r in totals.collect())
+
+
 def test_packing_keeps_conflicts_apart(spark):
     docs = made_up_documents(spark)
     pieces = packing.pack_documents(docs, capacity=2000).collect()
