@@ -31,7 +31,8 @@ from climhaz.llm.storage import stored, table
 WINDOW = 20
 RUN = 10
 BATCH_BYTES = 8_000_000  # of text taken apart at once; one longer text stands alone
-SLICE_BYTES = 64_000_000  # of text whose windows share a slice of the hash space
+SLICE_BYTES = 32_000_000  # of text whose windows share a slice of the hash space
+MOST_TASKS = 50_000  # that slices are dealt to
 CELLS = 1 << 24  # of a slice's sketch, in each of its two rows
 
 _NONE = np.uint64(2**64 - 1)
@@ -251,6 +252,12 @@ def _beside(rows: DataFrame, found: DataFrame) -> DataFrame:
     return both.repartition("key").sortWithinPartitions("key")
 
 
+def _dealt(parts: DataFrame, slices: int) -> DataFrame:
+    """Each slice in a task of its own while there are tasks enough: a task reads its lists at once."""
+    tasks = min(slices, MOST_TASKS)
+    return parts.repartitionById(tasks, F.pmod("slice", F.lit(tasks)).cast("int")).sortWithinPartitions("slice")
+
+
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """``docs`` without words that lie in a window of 20 words found earlier, with ``n_words`` (before) and ``n_removed``.
 
@@ -265,9 +272,9 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     size = docs.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
     slices = 1 + size // SLICE_BYTES
     runs = rows.select("key", "text").mapInArrow(_sketch_runs(slices), _RUNS)
-    estimated = runs.repartition("slice").sortWithinPartitions("slice").mapInArrow(_merge_sketches, _FOUND)
+    estimated = _dealt(runs, slices).mapInArrow(_merge_sketches, _FOUND)
     windows = _beside(rows.select("key", "text"), estimated).mapInArrow(_candidate_windows(slices), _WINDOWS)
-    repeated = windows.repartition("slice").sortWithinPartitions("slice").mapInArrow(_group_windows, _FOUND)
+    repeated = _dealt(windows, slices).mapInArrow(_group_windows, _FOUND)
     schema = f"row {rows.schema['row'].dataType.simpleString()}, text string, n_words long, n_removed long"
     return _beside(rows, stored(repeated, "repeated-windows")).mapInArrow(_remove_windows, schema).select("row.*", "text", "n_words", "n_removed")
 
