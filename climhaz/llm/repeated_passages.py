@@ -22,7 +22,8 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from climhaz.llm import arrays
@@ -32,14 +33,14 @@ WINDOW = 20
 RUN = 10
 BATCH_BYTES = 8_000_000  # of text taken apart at once; one longer text stands alone
 SLICE_BYTES = 32_000_000  # of text whose windows share a slice of the hash space
-MOST_TASKS = 50_000  # that slices are dealt to
+MOST_TASKS = 200_000  # that slices and documents are dealt to
 CELLS = 1 << 24  # of a slice's sketch, in each of its two rows
 
 _NONE = np.uint64(2**64 - 1)
 _OTHER_BYTES = np.random.default_rng(5).permutation(256).astype(np.uint8)
 _RUNS = "slice long, cells array<int>, keys array<long>, starts array<int>"
 _WINDOWS = "slice long, hashes array<long>, checks array<int>, keys array<long>, starts array<int>"
-_FOUND = "key long, starts array<int>"
+_FOUND = "task int, keys array<long>, starts array<int>"
 
 
 def run_hashes(words: np.ndarray, n: int) -> np.ndarray:
@@ -121,9 +122,18 @@ def _sketch_runs(slices: int):
     return run
 
 
-def _by_document(keys: np.ndarray, starts: np.ndarray) -> pa.RecordBatch:
-    groups, lists = _lists(keys, starts)
-    return pa.RecordBatch.from_arrays([pa.array(groups), *lists], ["key", "starts"])
+def _task(key, tasks: int):
+    """The task that a document is dealt to; ``key`` is a column or an array."""
+    mixed = (F.pmod(key, F.lit(2**31 - 1)) if isinstance(key, Column) else key % (2**31 - 1)) * 1103515245
+    return F.pmod(F.shiftright(mixed, 16), F.lit(tasks)).cast("int") if isinstance(key, Column) else ((mixed >> 16) % tasks).astype(np.int32)
+
+
+def _by_task(keys: np.ndarray, starts: np.ndarray, tasks: int) -> pa.RecordBatch:
+    """Places in one row for each task that holds their documents."""
+    task = _task(keys, tasks)
+    order = np.argsort(task, kind="stable")
+    groups, lists = _lists(task[order], keys[order], starts[order])
+    return pa.RecordBatch.from_arrays([pa.array(groups), *lists], ["task", "keys", "starts"])
 
 
 def _flat(rows: pa.Table, name: str) -> np.ndarray:
@@ -136,36 +146,56 @@ def _slices(rows: pa.Table) -> Iterator[pa.Table]:
         yield rows.slice(start, end - start)
 
 
-def _merge_sketches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add up the sketches of all batches in each slice; places of runs counted twice or more."""
-    for rows in arrays.complete_groups(batches, "slice"):
-        for part in _slices(rows):
-            keys, starts = _flat(part, "keys").astype(np.int64), _flat(part, "starts").astype(np.int32)
-            if part["slice"][0].as_py() >= 0:
-                cells = _flat(part, "cells").astype(np.int32).view(np.uint32)
-                repeated = np.ones(len(cells), bool)
-                for cell in (cells % CELLS, (cells * np.uint32(0x9E3779B1)) >> np.uint32(8)):
-                    once, twice = np.zeros(CELLS, bool), np.zeros(CELLS, bool)
-                    order, before = _repeats(cell)
-                    once[cell] = True
-                    twice[cell[order[before > 0]]] = True
-                    repeated &= once[cell] & twice[cell]
-                keys, starts = keys[repeated], starts[repeated]
-            if len(keys):
-                yield _by_document(keys, starts)
+def _repeated_runs(part: pa.Table) -> np.ndarray:
+    """Add up the sketches of all batches in one slice; the places of runs counted twice or more."""
+    cells = _flat(part, "cells").astype(np.int32).view(np.uint32)
+    repeated = np.ones(len(cells), bool)
+    for cell in (cells % CELLS, (cells * np.uint32(0x9E3779B1)) % CELLS):
+        counts = np.zeros(CELLS, np.uint32)
+        np.add.at(counts, cell, 1)
+        repeated &= counts[cell] >= 2
+    return np.flatnonzero(repeated)
+
+
+def _chosen(choose: Callable[[pa.Table], np.ndarray], tasks: int):
+    """From every slice the places that ``choose`` names, and all that were passed on."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in arrays.complete_groups(batches, "slice"):
+            for part in _slices(rows):
+                keys, starts = _flat(part, "keys").astype(np.int64), _flat(part, "starts").astype(np.int32)
+                if part["slice"][0].as_py() >= 0:
+                    at = choose(part)
+                    keys, starts = keys[at], starts[at]
+                if len(keys):
+                    yield _by_task(keys, starts, tasks)
+
+    return run
 
 
 def _with_places(batches: Iterable[pa.RecordBatch], once: bool = False) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Texts in batches, with the found places of these texts: row numbers and word numbers. Rows are
-    sorted by key, a document's text and the places found in it side by side. Rows with equal keys hold equal
-    texts; of these, ``once`` leaves the first."""
-    for rows in arrays.complete_groups(batches, "key"):
-        texts, found = rows.filter(rows["starts"].is_null()), rows.filter(rows["starts"].is_valid())
-        if once and len(texts):
-            texts = texts.take(arrays.group_starts(texts["key"].to_numpy())[:-1])
-        counts = np.concatenate([np.zeros(0, np.int64), *(np.diff(x.offsets.to_numpy()) for x in found["starts"].chunks)])
-        keys, starts = np.repeat(found["key"].to_numpy(), counts), _flat(found, "starts")
-        for batch in arrays.byte_slices(texts.combine_chunks().to_batches(), "text", BATCH_BYTES):
+    """Texts in batches, with the found places of these texts: row numbers and word numbers. A task has
+    all places of its documents first, then the texts by key. Rows with equal keys hold equal texts; of these, ``once`` leaves the first."""
+    found, keys, starts, last = [], None, None, None
+    for whole in batches:
+        is_text = whole.column("key").is_valid()
+        places = whole.filter(pc.invert(is_text))
+        if places.num_rows:
+            found.append((places.column("keys").flatten().to_numpy(), places.column("starts").flatten().to_numpy()))
+        texts = whole.filter(is_text)
+        if not texts.num_rows:
+            continue
+        if keys is None:
+            keys = np.concatenate([np.zeros(0, np.int64), *(k for k, _ in found)])
+            order = np.argsort(keys, kind="stable")
+            keys, starts = keys[order], np.concatenate([np.zeros(0, np.int32), *(s for _, s in found)])[order]
+            found.clear()
+        if once:
+            own = texts.column("key").to_numpy()
+            fresh = np.ones(len(own), bool)
+            fresh[1:], fresh[0] = own[1:] != own[:-1], own[0] != last
+            last, texts = own[-1], texts.filter(pa.array(fresh))
+        for batch in arrays.byte_slices([texts], "text", BATCH_BYTES):
             own = batch.column("key").to_numpy()
             here = slice(np.searchsorted(keys, own[0], "left"), np.searchsorted(keys, own[-1], "right"))
             row = np.searchsorted(own, keys[here], "left")
@@ -202,20 +232,12 @@ def _candidate_windows(slices: int):
     return run
 
 
-def _group_windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Places of all windows but the earliest of each group of equal ones."""
-    for rows in arrays.complete_groups(batches, "slice"):
-        for part in _slices(rows):
-            keys, starts = _flat(part, "keys").astype(np.int64), _flat(part, "starts").astype(np.int32)
-            if part["slice"][0].as_py() >= 0:
-                hashes, checks = _flat(part, "hashes").astype(np.int64), _flat(part, "checks").astype(np.int32)
-                order = np.lexsort((starts, keys, checks, hashes))
-                hashes, checks = hashes[order], checks[order]
-                later = np.flatnonzero((hashes[1:] == hashes[:-1]) & (checks[1:] == checks[:-1])) + 1
-                later = np.sort(order[later])
-                keys, starts = keys[later], starts[later]
-            if len(keys):
-                yield _by_document(keys, starts)
+def _later_windows(part: pa.Table) -> np.ndarray:
+    """Group the windows of a slice exactly; the places of all but the earliest of equal ones."""
+    keys, starts, hashes, checks = (_flat(part, name) for name in ("keys", "starts", "hashes", "checks"))
+    order = np.lexsort((starts, keys, checks, hashes))
+    hashes, checks = hashes[order], checks[order]
+    return order[np.flatnonzero((hashes[1:] == hashes[:-1]) & (checks[1:] == checks[:-1])) + 1]
 
 
 def _remove_windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -246,15 +268,14 @@ def _keyed(docs: DataFrame) -> DataFrame:
     return joined.select(key.cast("long").alias("key"), "text", "row")
 
 
-def _beside(rows: DataFrame, found: DataFrame) -> DataFrame:
-    """Texts and the places found in them, sorted by key in common partitions."""
-    both = rows.withColumn("starts", F.lit(None).cast("array<int>")).unionByName(found, allowMissingColumns=True)
-    return both.repartition("key").sortWithinPartitions("key")
+def _beside(rows: DataFrame, found: DataFrame, tasks: int) -> DataFrame:
+    """Each task's found places, then its texts by key."""
+    both = rows.withColumn("task", _task(F.col("key"), tasks)).unionByName(found, allowMissingColumns=True)
+    return both.repartitionById(tasks, F.col("task")).sortWithinPartitions("key")
 
 
-def _dealt(parts: DataFrame, slices: int) -> DataFrame:
+def _dealt(parts: DataFrame, tasks: int) -> DataFrame:
     """Each slice in a task of its own while there are tasks enough: a task reads its lists at once."""
-    tasks = min(slices, MOST_TASKS)
     return parts.repartitionById(tasks, F.pmod("slice", F.lit(tasks)).cast("int")).sortWithinPartitions("slice")
 
 
@@ -271,12 +292,13 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     rows = _keyed(docs)
     size = docs.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
     slices = 1 + size // SLICE_BYTES
+    tasks = min(slices, MOST_TASKS)
     runs = rows.select("key", "text").mapInArrow(_sketch_runs(slices), _RUNS)
-    estimated = _dealt(runs, slices).mapInArrow(_merge_sketches, _FOUND)
-    windows = _beside(rows.select("key", "text"), estimated).mapInArrow(_candidate_windows(slices), _WINDOWS)
-    repeated = _dealt(windows, slices).mapInArrow(_group_windows, _FOUND)
+    estimated = _dealt(runs, tasks).mapInArrow(_chosen(_repeated_runs, tasks), _FOUND)
+    windows = _beside(rows.select("key", "text"), estimated, tasks).mapInArrow(_candidate_windows(slices), _WINDOWS)
+    repeated = _dealt(windows, tasks).mapInArrow(_chosen(_later_windows, tasks), _FOUND)
     schema = f"row {rows.schema['row'].dataType.simpleString()}, text string, n_words long, n_removed long"
-    return _beside(rows, stored(repeated, "repeated-windows")).mapInArrow(_remove_windows, schema).select("row.*", "text", "n_words", "n_removed")
+    return _beside(rows, stored(repeated, "repeated-windows"), tasks).mapInArrow(_remove_windows, schema).select("row.*", "text", "n_words", "n_removed")
 
 
 def documents_without_repeats(spark, sf_dir: str) -> DataFrame:
