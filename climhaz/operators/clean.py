@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from climhaz.functions.columns import clean_measure, parse_day
@@ -20,44 +20,47 @@ def null_sentinels(df: DataFrame, measures: list[str]) -> DataFrame:
     return df.select(*[clean_measure(c).alias(c) if c in measures else F.col(c) for c in df.columns])
 
 
-def normalize_sign(df: DataFrame, col: str, key: str = "cell_id") -> DataFrame:
-    """For each series whose mean of ``col`` (NULLs ignored) is negative,
-    replace every value by its absolute value; other series are unchanged.
-
-    The per-series means form a small table (one row per series) joined back
-    by broadcast after its size is checked."""
-    means = df.groupBy(key).agg(F.avg(col).alias("_mean"))
-    joined = df.join(means, key, "left")
-    fixed = F.when(F.col("_mean") < 0, F.abs(F.col(col))).otherwise(F.col(col))
-    return joined.select(*[fixed.alias(c) if c == col else F.col(c) for c in df.columns])
-
-
-def drop_uninformative(df: DataFrame, always: list[str] = ALWAYS_DROPPED,
-                       constant: list[str] = CONSTANT_PER_SERIES) -> DataFrame:
-    """Drops bookkeeping columns and columns that carry no information."""
-    return df.drop(*[c for c in always + constant if c in df.columns])
-
-
-def clean_source(raw: DataFrame, name: str) -> DataFrame:
-    """One daily source cleaned: exact repeats dropped, bookkeeping columns
-    dropped, dates parsed strictly (bad text fails the job), sentinels and
-    NaN nulled, sign-flipped fluxes made positive per cell."""
-    measures = SOURCE_MEASURES[name]
-    base = drop_uninformative(raw.dropDuplicates())
-    typed = base.select("cell_id", parse_day("date", strict=True).alias("date"), *measures)
-    cleaned = null_sentinels(typed, measures)
-    for col in SIGN_NORMALIZED:
-        if col in measures:
-            cleaned = normalize_sign(cleaned, col)
-    return cleaned
-
-
-def align_sources(cleaned: list[DataFrame], keys: list[str] = ("cell_id", "date")) -> DataFrame:
-    """Full outer equi-join of the cleaned sources on the keys: one row per
-    key present in any source, measures of an absent source NULL; keys that
-    repeat within a source multiply."""
-    keys = list(keys)
-    return reduce(lambda left, right: left.join(right, keys, "full"), cleaned)
+def stack_sources(sources: dict[str, DataFrame], key: str = "cell_id") -> DataFrame:
+    """The rows of all sources in one table: the series, the date and one struct column for each source, NULL in rows of
+    the others. It is partitioned by series, which serves every later step by series or by series and day."""
+    parts = [df.select(key, "date", F.struct(*[c for c in df.columns if c not in (key, "date")]).alias(name)) for name, df in sources.items()]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).repartition(key)
+
+
+def clean_sources(raw: dict[str, DataFrame], key: str = "cell_id") -> DataFrame:
+    """Daily sources cleaned and stacked: exact repeats dropped, bookkeeping columns dropped, dates parsed strictly (bad
+    text fails the job), sentinels and NaN nulled. Fluxes in ``SIGN_NORMALIZED`` whose mean over a series is negative take their absolute
+    values there. Each source is read once and all of it is shuffled once, by series."""
+    typed = {}
+    for name, df in raw.items():
+        rest = [c for c in ALWAYS_DROPPED + CONSTANT_PER_SERIES if c in df.columns]
+        rest = [F.xxhash64(*rest).alias("rest")] if rest else []  # rows that differ only there are no repeats
+        typed[name] = df.select(key, parse_day("date", strict=True).alias("date"), *SOURCE_MEASURES[name], *rest)
+    series = Window.partitionBy(key)
+
+    def measure(name: str, m: str) -> Column:
+        x = clean_measure(F.col(f"{name}.{m}"))
+        return F.when(F.avg(x).over(series) < 0, F.abs(x)).otherwise(x) if m in SIGN_NORMALIZED else x
+
+    return stack_sources(typed, key).distinct().select(key, "date", *[
+        F.when(F.col(name).isNotNull(), F.struct(*[measure(name, m).alias(m) for m in SOURCE_MEASURES[name]])).alias(name) for name in raw])
+
+
+def side_by_side(stacked: DataFrame, sources: list[str], key: str = "cell_id") -> DataFrame:
+    """Stacked rows as they are, with the measures of all sources as plain columns."""
+    return stacked.select(key, "date", *[f"{name}.*" for name in sources])
+
+
+def align_sources(stacked: DataFrame, sources: list[str], key: str = "cell_id") -> DataFrame:
+    """Full outer equi-join of stacked sources on series and date: one row per key present in any source, measures of
+    an absent source NULL; keys that repeat within a source multiply. Rows without a series or date match nothing.
+
+    Each key's few rows are gathered by source and combined, in the partitioning that the stacked rows have already."""
+    alone = F.when(F.col(key).isNull() | F.col("date").isNull(), F.array(*[F.col(name).isNull() for name in sources]))
+    keyed = stacked.groupBy(key, "date", alone.alias("alone")).agg(*[F.collect_list(name).alias(name) for name in sources])
+    for name in sources:
+        keyed = keyed.select(*[c for c in keyed.columns if c != name], F.explode_outer(name).alias(name))
+    return side_by_side(keyed, sources, key)
 
 
 def clean_station_panel(raw: DataFrame) -> DataFrame:

@@ -12,10 +12,9 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from climhaz.functions.columns import is_train, monsoon_of, safe_ratio, season_of, split_of
 from climhaz.operators.common import series_window
@@ -362,75 +361,64 @@ def stratified_folds(rows: DataFrame, label: str, k: int = 5, key: str = "cell_i
 
 # ---- correlations ---------------------------------------------------------
 
-_PAIR_STATS = T.StructType([
-    T.StructField("i", T.IntegerType()), T.StructField("j", T.IntegerType()),
-    T.StructField("n", T.LongType()), T.StructField("sx", T.DoubleType()), T.StructField("sy", T.DoubleType()),
-    T.StructField("sxx", T.DoubleType()), T.StructField("syy", T.DoubleType()), T.StructField("sxy", T.DoubleType()),
-    T.StructField("xmin", T.DoubleType()), T.StructField("xmax", T.DoubleType()),
-    T.StructField("ymin", T.DoubleType()), T.StructField("ymax", T.DoubleType()),
-])
-
-
-def _pair_sums(cols: list[str], centers: list[float]):
-    k = len(cols)
-    iu, ju = np.triu_indices(k, 1)
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        n = np.zeros((k, k)); sx = np.zeros((k, k)); sxx = np.zeros((k, k)); sxy = np.zeros((k, k))
-        lo = np.full((k, k), np.inf); hi = np.full((k, k), -np.inf)
-        for pdf in batches:
-            x = pdf[cols].to_numpy(dtype=float) - np.asarray(centers, dtype=float)
-            m = ~np.isnan(x)
-            xz = np.where(m, x, 0.0)
-            mf = m.astype(float)
-            n += mf.T @ mf
-            sx += xz.T @ mf
-            sxx += (xz * xz).T @ mf
-            sxy += xz.T @ xz
-            for j in range(k):
-                rows = m[:, j]
-                if rows.any():
-                    sub = np.where(m[rows], x[rows], np.nan)
-                    with np.errstate(all="ignore"):
-                        lo[:, j] = np.fmin(lo[:, j], np.nanmin(sub, axis=0))
-                        hi[:, j] = np.fmax(hi[:, j], np.nanmax(sub, axis=0))
-        yield pd.DataFrame({
-            "i": iu.astype("int32"), "j": ju.astype("int32"), "n": n[iu, ju].astype("int64"),
-            "sx": sx[iu, ju], "sy": sx[ju, iu], "sxx": sxx[iu, ju], "syy": sxx[ju, iu], "sxy": sxy[iu, ju],
-            "xmin": lo[iu, ju], "xmax": hi[iu, ju], "ymin": lo[ju, iu], "ymax": hi[ju, iu],
-        })
+_PAIR_MOMENTS = "i int, j int, n long, mx double, my double, vx double, vy double, cxy double"
+
+
+def _merge_moments(a: tuple, b: tuple) -> tuple:
+    """Counts, means and sums of squared and mixed deviations of two sets of rows, for every pair of columns."""
+    (n, mx, my, vx, vy, cxy), (n2, mx2, my2, vx2, vy2, cxy2) = a, b
+    both = np.maximum(n + n2, 1)
+    dx, dy, w = mx2 - mx, my2 - my, n * n2 / both
+    return n + n2, mx + dx * n2 / both, my + dy * n2 / both, vx + vx2 + dx * dx * w, vy + vy2 + dy * dy * w, cxy + cxy2 + dx * dy * w
+
+
+def _pair_moments(k: int):
+    """Centred moments of all pairs of k columns over the rows of a task where both are present."""
+    i, j = np.triu_indices(k, 1)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = tuple(np.zeros((k, k)) for _ in range(6))
+        for batch in batches:
+            x = np.stack([c.to_numpy(zero_copy_only=False).astype(float) for c in batch.columns], axis=1)
+            there = ~np.isnan(x)
+            center = np.where(there, x, 0).sum(axis=0) / np.maximum(there.sum(axis=0), 1)
+            x, m = np.where(there, x - center, 0.0), there.astype(float)
+            n, s = m.T @ m, x.T @ m  # s[a, b]: sum of column a over the rows that have b
+            some, squares = np.maximum(n, 1), (x * x).T @ m
+            total = _merge_moments(total, (n, center[:, None] + s / some, center[None, :] + s.T / some, squares - s * s / some,
+                                           squares.T - s.T * s.T / some, x.T @ x - s * s.T / some))
+        n, *rest = (part[i, j] for part in total)
+        yield pa.RecordBatch.from_arrays([pa.array(i.astype(np.int32)), pa.array(j.astype(np.int32)), pa.array(n.astype(np.int64)), *map(pa.array, rest)],
+                                         ["i", "j", "n", "mx", "my", "vx", "vy", "cxy"])
     return run
 
 
+_MERGED = """aggregate(parts, struct(0D AS n, 0D AS mx, 0D AS my, 0D AS vx, 0D AS vy, 0D AS cxy), (a, b) -> struct(
+    a.n + b.n AS n, a.mx + (b.mx - a.mx) * b.n / (a.n + b.n) AS mx, a.my + (b.my - a.my) * b.n / (a.n + b.n) AS my,
+    a.vx + b.vx + pow(b.mx - a.mx, 2) * a.n * b.n / (a.n + b.n) AS vx, a.vy + b.vy + pow(b.my - a.my, 2) * a.n * b.n / (a.n + b.n) AS vy,
+    a.cxy + b.cxy + (b.mx - a.mx) * (b.my - a.my) * a.n * b.n / (a.n + b.n) AS cxy))"""
+
+
 def correlation_pairs(df: DataFrame, cols: list[str]) -> DataFrame:
     """Pearson r of every pair of columns over the rows where both are
     non-NULL, with that row count; NULL when fewer than 2 rows or a constant
     column on those rows.
 
-    Each partition reduces its rows to pairwise sufficient statistics with
-    matrix products (centered on the global means for accuracy); Spark then
-    sums the statistics per pair. The input is read twice (means, sums) and
-    never widened."""
-    means_row = df.agg(*[F.avg(F.col(c).cast("double")).alias(c) for c in cols]).collect()[0]
-    centers = [float(means_row[c]) if means_row[c] is not None else 0.0 for c in cols]
-    numeric = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
-    partial = numeric.mapInPandas(_pair_sums(cols, centers), _PAIR_STATS)
-    total = partial.groupBy("i", "j").agg(
-        F.sum("n").alias("n"), *[F.sum(c).alias(c) for c in ("sx", "sy", "sxx", "syy", "sxy")],
-        F.min("xmin").alias("xmin"), F.max("xmax").alias("xmax"),
-        F.min("ymin").alias("ymin"), F.max("ymax").alias("ymax"),
-    )
-    n = F.col("n").cast("double")
-    cov = F.col("sxy") - F.col("sx") * F.col("sy") / n
-    vx = F.col("sxx") - F.col("sx") * F.col("sx") / n
-    vy = F.col("syy") - F.col("sy") * F.col("sy") / n
-    constant = (F.col("xmin") == F.col("xmax")) | (F.col("ymin") == F.col("ymax"))
-    r = F.when((F.col("n") < 2) | constant, F.lit(None).cast("double")).otherwise(
-        F.least(F.lit(1.0), F.greatest(F.lit(-1.0), cov / F.sqrt(vx * vy)))
-    )
+    One pass: each task reduces its rows to centred moments of all pairs with matrix products, and
+    these merge without loss, however large the means are. A constant column is one whose spread is within rounding of its mean."""
+    numeric = df.select(*[F.col(f"`{c}`").cast("double").alias(str(i)) for i, c in enumerate(cols)])
+    parts = numeric.mapInArrow(_pair_moments(len(cols)), _PAIR_MOMENTS)
+    moments = F.struct(F.col("n").cast("double").alias("n"), "mx", "my", "vx", "vy", "cxy")
+    pairs = parts.groupBy("i", "j").agg(F.collect_list(F.when(F.col("n") > 0, moments)).alias("parts"))  # one small row a task
+    merged = pairs.select("i", "j", F.expr(_MERGED).alias("t")).select("i", "j", "t.*")
+
+    def constant(v: str, m: str) -> Column:
+        return F.sqrt(F.greatest(F.col(v), F.lit(0.0)) / F.col("n")) <= 1e-13 * F.abs(F.col(m))
+
+    r = F.when((F.col("n") >= 2) & ~constant("vx", "mx") & ~constant("vy", "my"),
+               F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col("cxy") / F.sqrt(F.col("vx") * F.col("vy")))))
     names = F.array(*[F.lit(c) for c in cols])
-    return total.select(
-        F.element_at(names, F.col("i") + 1).alias("feature_a"),
-        F.element_at(names, F.col("j") + 1).alias("feature_b"),
+    return merged.select(
+        F.element_at(names, F.col("i") + 1).alias("feature_a"), F.element_at(names, F.col("j") + 1).alias("feature_b"),
         F.col("n").cast("long").alias("n"), r.alias("r"),
     )

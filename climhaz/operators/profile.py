@@ -8,6 +8,8 @@ repeated values collapse in the map-side partial aggregate before any shuffle.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -15,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from climhaz.functions.columns import clean_measure, parse_day
-from climhaz.session import checkpoint_dir
 
 NUMERIC = (T.LongType, T.IntegerType, T.DoubleType, T.FloatType, T.ShortType)
 DOMAIN_LIMIT = 15
@@ -94,110 +95,108 @@ def quality_flags(profile: DataFrame) -> DataFrame:
     ).select("dataset", "column", "f.flag", "f.value")
 
 
-# Order statistics are narrowed with histograms of this many equal-width
-# buckets, until the candidate values of one statistic are at most
-# QUANTILE_FINAL_VALUES distinct values, which one window then ranks.
-QUANTILE_BUCKETS = 1024
-QUANTILE_FINAL_VALUES = 1 << 16
-
-
-def exact_quantiles(long: DataFrame, group: str, value: str, probs: list[float]) -> DataFrame:
-    """Exact quantiles of ``value`` per ``group`` with linear interpolation
-    between order statistics (position p * (n - 1) from 0), as ``percentile``
-    computes them: one row (group, p, q) per group and probability.
-
-    ``percentile`` merges one counter per distinct value of a group into a
-    single buffer. Here equal values collapse first in an aggregate keyed by
-    (group, value), so a large group spreads over many tasks; the result is
-    checkpointed. Each wanted order statistic then keeps a value range that
-    must hold it and the number of values below that range. A round counts
-    the values of each live range in equal-width buckets (a pass over the
-    distinct values) and keeps the bucket holding the statistic. A range
-    of at most QUANTILE_FINAL_VALUES distinct values is ranked by one
-    window. The state between rounds is one row per group and statistic,
-    so ``group`` must have few values (columns of a table, for instance)."""
-    spark = long.sparkSession
-    checkpoint_dir(spark)
-    vals = (
-        long.filter(F.col(value).isNotNull() & ~F.isnan(value))
-        .groupBy(F.col(group).alias("g"), F.col(value).cast("double").alias("x"))
-        .agg(F.count(F.lit(1)).alias("c"))
-        .checkpoint()
-    )
-    stats = vals.groupBy("g").agg(F.sum("c").alias("n"), F.min("x").alias("lo"), F.max("x").alias("hi")).collect()
-    state = {}
-    for r in stats:
-        for p in probs:
-            pos = p * (r.n - 1)
-            for k in {math.floor(pos), math.ceil(pos)}:
-                state[(r.g, k)] = {"lo": r.lo, "hi": r.hi, "below": 0, "final": False, "x": None}
-    schema = "g string, k long, lo double, hi double, below long"
-
-    def ranges(final: bool) -> DataFrame:
-        rows = [(g, k, t["lo"], t["hi"], t["below"]) for (g, k), t in state.items()
-                if t["x"] is None and t["final"] == final]
-        return spark.createDataFrame(rows, schema)
-
-    def candidates(live: DataFrame) -> DataFrame:
-        return vals.join(F.broadcast(live), "g").filter((F.col("x") >= F.col("lo")) & (F.col("x") <= F.col("hi")))
-
-    while any(t["x"] is None and not t["final"] for t in state.values()):
-        width = F.col("hi") - F.col("lo")
-        bucket = F.when(width > 0, F.least(F.floor((F.col("x") - F.col("lo")) / width * QUANTILE_BUCKETS),
-                                           F.lit(QUANTILE_BUCKETS - 1))).otherwise(0)
-        hist = candidates(ranges(final=False)).groupBy("g", "k", "below", bucket.alias("b")).agg(
-            F.sum("c").alias("cnt"), F.count(F.lit(1)).alias("d"), F.min("x").alias("blo"), F.max("x").alias("bhi"),
-        )
-        upto = F.sum("cnt").over(Window.partitionBy("g", "k").orderBy("b"))
-        hist = hist.withColumn("upto", F.col("below") + upto)
-        chosen = hist.filter((F.col("upto") - F.col("cnt") <= F.col("k")) & (F.col("k") < F.col("upto")))
-        for r in chosen.collect():
-            t = state[(r.g, r.k)]
-            t.update(lo=r.blo, hi=r.bhi, below=r.upto - r.cnt)
-            if r.blo == r.bhi:
-                t["x"] = r.blo
-            elif r.d <= QUANTILE_FINAL_VALUES:
-                t["final"] = True
-
-    if any(t["x"] is None for t in state.values()):
-        upto = F.sum("c").over(Window.partitionBy("g", "k").orderBy("x").rowsBetween(Window.unboundedPreceding, 0))
-        ranked = candidates(ranges(final=True)).withColumn("upto", F.col("below") + upto)
-        hit = ranked.filter((F.col("upto") - F.col("c") <= F.col("k")) & (F.col("k") < F.col("upto")))
-        for r in hit.select("g", "k", "x").collect():
-            state[(r.g, r.k)]["x"] = r.x
+QUANTILE_ACCURACY = 10_000  # of the sketches that bracket an order statistic
+QUANTILE_FINAL_VALUES = 4096  # left in a bracket when they are sorted
+
+
+@dataclass
+class _Bracket:
+    """Where an order statistic must lie: strictly between two values, ``before`` values of the column being smaller."""
+    low: float | None
+    high: float | None
+    before: int
+    rows: int
+
+    def inside(self, x: F.Column) -> F.Column:
+        kept = x.isNotNull()
+        if self.low is not None:
+            kept &= x > F.lit(self.low)
+        if self.high is not None:
+            kept &= x < F.lit(self.high)
+        return F.when(kept, x)
+
+
+def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float]) -> DataFrame:
+    """``(column, p, q)``: exact quantiles with linear interpolation between order statistics (position p * (n - 1) from 0), as
+    ``percentile`` computes them. NULL and NaN do not count; infinite values do. Columns without values give no rows.
+
+    A sketch of the values brackets each order statistic between two of them, a second pass counts what
+    lies below and on the bracket's ends, and the next round works inside. About a five-thousandth of the values is left each time,
+    until few enough remain to sort. All columns share the passes, rows are never shuffled, and only
+    the ends and counts reach the driver."""
+    xs = {c: F.when(~F.isnan(F.col(f"`{c}`").cast("double")), F.col(f"`{c}`").cast("double")) for c in columns}
+    totals = df.agg(*[F.count(x).alias(str(i)) for i, x in enumerate(xs.values())]).first()
+    counts = {c: n for c, n in zip(columns, totals) if n}
+    ranks = {(c, k) for c, n in counts.items() for p in probs for k in (math.floor(p * (n - 1)), math.ceil(p * (n - 1)))}
+    live = {(c, k): _Bracket(None, None, 0, counts[c]) for c, k in sorted(ranks)}
+    found: dict[tuple[str, int], float] = {}
+
+    def ask(items: list, expressions: Callable) -> list:
+        return list(zip(items, df.agg(*[e.alias(str(i)) for i, e in enumerate(map(expressions, items))]).first())) if items else []
+
+    while live:
+        few = [(at, b) for at, b in live.items() if b.rows <= QUANTILE_FINAL_VALUES]
+        for (at, _), x in ask(few, lambda s: F.element_at(F.sort_array(F.collect_list(s[1].inside(xs[s[0][0]]))), s[0][1] - s[1].before + 1)):
+            found[at] = x
+            del live[at]
+        shared: dict[tuple, list] = {}  # statistics in one bracket share its sketch
+        for (c, k), b in live.items():
+            shared.setdefault((c, b.low, b.high), []).append((k, b))
+
+        def sketch(group: tuple) -> F.Column:
+            (c, _, _), stats = group
+            slack = 2 / QUANTILE_ACCURACY
+            ends = [min(max((k - b.before) / b.rows + side, 0.0), 1.0) for k, b in stats for side in (-slack, slack)]
+            return F.percentile_approx(stats[0][1].inside(xs[c]), ends, QUANTILE_ACCURACY)
+
+        ends = [((c, k), b, *sorted(values[2 * i:2 * i + 2]))
+                for ((c, _, _), stats), values in ask(list(shared.items()), sketch) for i, (k, b) in enumerate(stats)]
+
+        def sizes(stat: tuple) -> F.Column:
+            (c, _), b, low, high = stat
+            x = b.inside(xs[c])
+            return F.struct(*[F.count_if(test).alias(name) for name, test in (
+                ("below", x < low), ("low", x == low), ("under", x < high), ("high", x == high))])
+
+        for (at, b, low, high), n in ask(ends, sizes):
+            rank = at[1] - b.before
+            if n.below <= rank < n.below + n.low:
+                found[at] = low
+            elif n.under <= rank < n.under + n.high:
+                found[at] = high
+            elif rank < n.below:
+                live[at] = _Bracket(b.low, low, b.before, n.below)
+            elif rank < n.under:
+                live[at] = _Bracket(low, high, b.before + n.below + n.low, n.under - n.below - n.low)
+            else:
+                live[at] = _Bracket(high, b.high, b.before + n.under + n.high, b.rows - n.under - n.high)
+            if at in found:
+                del live[at]
 
     out = []
-    for r in stats:
+    for c, n in counts.items():
         for p in probs:
-            pos = p * (r.n - 1)
-            lower, higher = math.floor(pos), math.ceil(pos)
-            x_lo, x_hi = state[(r.g, lower)]["x"], state[(r.g, higher)]["x"]
-            q = x_lo if lower == higher or x_lo == x_hi else (higher - pos) * x_lo + (pos - lower) * x_hi
-            out.append((r.g, float(p), float(q)))
-    return spark.createDataFrame(out, "g string, p double, q double").withColumnRenamed("g", group)
+            place = p * (n - 1)
+            lower, upper = found[c, math.floor(place)], found[c, math.ceil(place)]
+            out.append((c, float(p), lower if lower == upper else lower + (place - math.floor(place)) * (upper - lower)))
+    return df.sparkSession.createDataFrame(out, "column string, p double, q double")
 
 
 QUARTILES = [0.25, 0.5, 0.75]
 
 
 def describe_numeric(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Count, mean, sample std, min, interpolated quartiles and max of each
-    column, -999 and NaN ignored.
-
-    The long form (column, value) feeds one aggregate for the moments and
-    ``exact_quantiles`` for the quartiles, so no task holds every distinct
-    value of a column."""
-    long = df.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column"), clean_measure(c).alias("x")) for c in columns
-    ])).alias("v")).select("v.*")
-    agg = long.groupBy("column").agg(
-        F.count("x").alias("n"), F.avg("x").alias("mean"), F.stddev_samp("x").alias("std"),
-        F.min("x").alias("min"), F.max("x").alias("max"),
-    )
-    quartiles = exact_quantiles(long, "column", "x", QUARTILES).groupBy("column").agg(*[
+    """Count, mean, sample std, min, interpolated quartiles and max of each column, -999 and NaN ignored. Rows are
+    summarised as they are, column by column in one aggregate; ``df`` is read a few times."""
+    clean = df.select(*[clean_measure(F.col(f"`{c}`").cast("double")).alias(c) for c in columns])
+    x = {c: F.col(f"`{c}`") for c in columns}
+    moments = clean.agg(*[F.struct(F.lit(c).alias("column"), F.count(x[c]).alias("n"), F.avg(x[c]).alias("mean"), F.stddev_samp(x[c]).alias("std"),
+                                   F.min(x[c]).alias("min"), F.max(x[c]).alias("max")).alias(c) for c in columns])
+    moments = moments.select(F.inline(F.array(*x.values())))
+    quartiles = exact_quantiles(clean, columns, QUARTILES).groupBy("column").agg(*[
         F.max(F.when(F.col("p") == p, F.col("q"))).alias(f"q{round(p * 100)}") for p in QUARTILES
     ])
-    return agg.join(F.broadcast(quartiles), "column", "left").select(
+    return moments.join(F.broadcast(quartiles), "column", "left").select(  # a row for each column
         "column", "n", "mean", "std", "min", "q25", "q50", "q75", "max",
     )
 

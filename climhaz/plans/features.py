@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from climhaz.functions.columns import clean_measure, is_train, parse_day, split_of
 from climhaz.operators import features as FE
+from climhaz.operators.clean import side_by_side
 from climhaz.operators.labels import TARGET_COLUMNS
 from climhaz.operators.profile import describe_numeric
-from climhaz.plans.ingest import aligned_climate
+from climhaz.plans.ingest import SOURCES, stacked_climate
 from climhaz.plans.labels import labels_of
 from climhaz.session import output_root
 from climhaz.sources.sinks import new_run_id, write_and_reload, write_table
@@ -19,8 +20,9 @@ KEY = ["cell_id", "date"]
 
 
 def feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The 45 features per cell and day (lazy)."""
-    return FE.build_features(aligned_climate(spark, base_dir))
+    """The 45 features per cell and day (lazy). A day takes the largest value of each variable, so the
+    sources need no join: everything runs in their one partitioning by cell."""
+    return FE.build_features(side_by_side(stacked_climate(spark, base_dir), SOURCES))
 
 
 def build_feature_table(spark: SparkSession, base_dir: str, out_dir: str | None = None,
@@ -92,10 +94,17 @@ def attach_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     return labelled_features(spark, base_dir)
 
 
+def filled_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Features forward filled per cell, written once: fitting statistics and applying them both read this table."""
+    filled = FE.forward_fill(feature_table(spark, base_dir), FE.FEATURES)
+    return write_and_reload(spark, filled, output_root(spark), "filled_features")
+
+
 def forward_fill_impute(spark: SparkSession, base_dir: str) -> DataFrame:
     """Features forward filled per cell, then filled with training means."""
-    imputed, _ = FE.impute(feature_table(spark, base_dir), FE.FEATURES)
-    return imputed.select(*KEY, *FE.FEATURES)
+    filled = filled_features(spark, base_dir)
+    means = FE.global_means(filled, FE.FEATURES, is_train("date"))
+    return FE.fill_means(filled, means, FE.FEATURES).select(*KEY, *FE.FEATURES)
 
 
 def backward_fill(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -107,7 +116,7 @@ def backward_fill(spark: SparkSession, base_dir: str) -> DataFrame:
 def standardize_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Imputed features scaled by training mean and population std. Fill
     means and scaler come from one pass over the forward-filled table."""
-    filled = FE.forward_fill(feature_table(spark, base_dir), FE.FEATURES)
+    filled = filled_features(spark, base_dir)
     means, scaler = FE.fill_and_scale_stats(filled, FE.FEATURES)
     return FE.fill_and_scale(filled, FE.FEATURES, means, scaler).select(*KEY, *FE.FEATURES)
 

@@ -21,11 +21,15 @@ HISTORY_DAYS = 6940
 ALIGNED_COLUMNS = ["cell_id", "date"] + [m for s in SOURCES for m in SOURCE_MEASURES[s]]
 
 
+def stacked_climate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The cleaned daily sources in one table, partitioned by cell (lazy)."""
+    return C.clean_sources({s: read_table(spark, base_dir, s) for s in SOURCES})
+
+
 def aligned_climate(spark: SparkSession, base_dir: str) -> DataFrame:
     """The wide climate table (lazy): cleaned sources full-outer joined on
     (cell_id, date)."""
-    cleaned = [C.clean_source(read_table(spark, base_dir, s), s) for s in SOURCES]
-    return C.align_sources(cleaned).select(*ALIGNED_COLUMNS)
+    return C.align_sources(stacked_climate(spark, base_dir), SOURCES).select(*ALIGNED_COLUMNS)
 
 
 def date_coverage(sources: dict[str, DataFrame], cells: DataFrame | None = None,
@@ -66,12 +70,12 @@ def clean_climate_sources(spark: SparkSession, base_dir: str, out_dir: str | Non
     run_id = run_id or new_run_id()
     root = out_dir or output_root(spark)
     raw = {s: read_table(spark, base_dir, s) for s in SOURCES}
-    cleaned = {s: write_and_reload(spark, C.clean_source(raw[s], s), root, f"cleaned_{s}", run_id) for s in SOURCES}
+    cleaned = {s: write_and_reload(spark, C.side_by_side(C.clean_sources({s: raw[s]}), [s]), root, f"cleaned_{s}", run_id) for s in SOURCES}
     before = profile_columns(raw, stage="before")
     after = profile_columns(cleaned, stage="after")
     write_table(before.unionByName(after), root, "source_profiles", run_id)
     write_table(date_coverage(raw), root, "source_date_coverage", run_id)
-    aligned = C.align_sources(list(cleaned.values())).select(*ALIGNED_COLUMNS)
+    aligned = C.align_sources(C.stack_sources(cleaned), SOURCES).select(*ALIGNED_COLUMNS)
     return write_and_reload(spark, aligned, root, "aligned_climate", run_id, sort_within=["cell_id", "date"])
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -106,3 +107,21 @@ def test_complete_series_has_thirty_lag_nulls(spark):
     feats = FE.daily_features(spark.createDataFrame(rows, schema), "key")
     nulls = feats.select(sum(F.count_if(F.col(c).isNull()) for c in FE.FEATURES).alias("n")).collect()[0].n
     assert nulls == 30
+
+
+def test_correlations_are_right_for_large_means(spark):
+    draw = np.random.default_rng(5)
+    x = draw.normal(size=(3000, 4)) @ draw.normal(size=(4, 4)) + [0, 1e7, -1e9, 5]
+    x[draw.random(x.shape) < 0.2] = np.nan
+    columns = {"a": x[:, 0], "b": x[:, 1], "c": x[:, 2], "d": x[:, 3], "same": np.full(3000, 0.1), "none": np.full(3000, np.nan)}
+    rows = [tuple(None if np.isnan(v) else float(v) for v in row) for row in zip(*columns.values())]
+    df = spark.createDataFrame(rows, ", ".join(f"{c} double" for c in columns)).repartition(7)
+    found = {(r.feature_a, r.feature_b): r for r in FE.correlation_pairs(df, list(columns)).collect()}
+    assert len(found) == 15
+    for (a, b), r in found.items():
+        both = ~np.isnan(columns[a]) & ~np.isnan(columns[b])
+        assert r.n == both.sum()
+        if {a, b} & {"same", "none"}:
+            assert r.r is None
+        else:
+            assert r.r == pytest.approx(np.corrcoef(columns[a][both], columns[b][both])[0, 1], abs=1e-7)

@@ -85,30 +85,34 @@ def test_glob_to_regex():
     assert not re.match(FS.glob_to_regex("*.csv"), "x.csv.bak")
 
 
-@pytest.mark.parametrize("buckets,final", [(1024, 1 << 16), (4, 3)])
-def test_exact_quantiles_match_brute_force(spark, monkeypatch, buckets, final):
+@pytest.mark.parametrize("accuracy,final", [(10_000, 4096), (10_000, 3), (5, 3)])
+def test_exact_quantiles_match_brute_force(spark, monkeypatch, accuracy, final):
     """Quantiles equal NumPy's linear interpolation, also when the limits
     are so small that every statistic needs several narrowing rounds."""
     import numpy as np
 
     from climhaz.operators import profile as OP
 
-    monkeypatch.setattr(OP, "QUANTILE_BUCKETS", buckets)
+    monkeypatch.setattr(OP, "QUANTILE_ACCURACY", accuracy)
     monkeypatch.setattr(OP, "QUANTILE_FINAL_VALUES", final)
     rng = np.random.default_rng(7)
+    inf = float("inf")
     groups = {
         "ties": [1.0, 1.0, 1.0, 2.0, 2.0, 5.0, 5.0, 5.0, 5.0],
         "single": [3.5],
         "spread": list(np.round(rng.normal(0, 10, 400), 2)),
         "outlier": [0.1 * i for i in range(50)] + [1e12],
         "negatives": [-5.0, -0.0, 0.0, -1e-9, 7.25, -3.0],
+        "infinite": [-inf] * 3 + list(np.round(rng.normal(0, 10, 100), 2)) + [inf] * 40,
     }
-    rows = [(g, float(x)) for g, xs in groups.items() for x in xs]
-    rows += [("ties", None), ("ties", float("nan")), ("empty", None)]
-    df = spark.createDataFrame(rows, "column string, x double")
+    names = [*groups, "empty"]
+    rows = [tuple(float(groups[g][i]) if g in groups and i < len(groups[g]) else [None, float("nan")][i % 2] for g in names) for i in range(401)]
+    df = spark.createDataFrame(rows, ", ".join(f"{g} double" for g in names)).repartition(3)
     probs = [0.25, 0.5, 0.75]
-    got = {(r.column, r.p): r.q for r in OP.exact_quantiles(df, "column", "x", probs).collect()}
+    got = {(r.column, r.p): r.q for r in OP.exact_quantiles(df, names, probs).collect()}
     assert {g for g, _ in got} == set(groups)
     for g, xs in groups.items():
         for p in probs:
-            assert got[(g, p)] == pytest.approx(float(np.percentile(np.array(xs), p * 100)), rel=1e-12, abs=1e-12)
+            low, high = (np.percentile(xs, p * 100, method=m) for m in ("lower", "higher"))
+            want = low if low == high else np.percentile(xs, p * 100)  # NumPy gives NaN between two equal infinite values
+            assert got[(g, p)] == pytest.approx(float(want), rel=1e-12, abs=1e-12)

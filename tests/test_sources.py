@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
+from climhaz.operators.clean import align_sources, stack_sources
+from climhaz.plans.features import feature_table
 from climhaz.plans.ingest import SOURCES, aligned_climate
 from climhaz.sources import files as FS
 from climhaz.sources.tables import read_table
@@ -33,3 +37,18 @@ def test_preamble_ends_at_the_header_token(spark):
     assert [(r.file_path, str(r.date), r.T2M) for r in FS.parse_point_rows(split, ["T2M"]).orderBy("file_path").collect()] == [
         ("a", "2020-02-29", 1.5), ("b", "2020-02-29", 1.5)]
     assert [r.text for r in FS.preamble_lines(split).orderBy("line_no").collect()] == ["Title", "Source: none"]
+
+
+def test_sources_are_read_once_and_shuffled_once(spark, sf0001):
+    plan = feature_table(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == len(SOURCES)
+    assert plan.count("Exchange ") == 1 and "Exchange hashpartitioning(cell_id" in plan
+
+
+def test_alignment_multiplies_repeated_keys(spark):
+    day = dt.date(2001, 1, 1)
+    left = spark.createDataFrame([(1, day, 1.0), (1, day, 2.0), (2, day, 3.0), (None, day, 4.0), (3, None, 5.0)], "cell_id long, date date, a double")
+    right = spark.createDataFrame([(1, day, 6.0), (1, day, 7.0), (4, day, None), (None, day, 8.0), (3, None, 9.0)], "cell_id long, date date, b double")
+    found = align_sources(stack_sources({"left": left, "right": right}), ["left", "right"])
+    want = left.join(right, ["cell_id", "date"], "full")
+    assert found.columns == want.columns and sorted(map(str, found.collect())) == sorted(map(str, want.collect()))
