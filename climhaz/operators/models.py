@@ -11,15 +11,12 @@ Model families and their MLlib stand-ins:
 * logistic: ``LogisticRegression`` with L2 penalty, inverse strength C = 1;
 * forest: ``RandomForestClassifier`` with square-root feature sampling;
 * boosted (depth): ``GBTClassifier`` limited by depth;
-* boosted (leaves): ``GBTClassifier`` whose depth is the smallest one that
-  can hold the requested number of leaves, with larger minimum node sizes
-  and 255 bins, standing in for leaf-wise growth.
+* boosted (leaves): trees grown leaf by leaf (``leaf_boosting``), as MLlib's trees grow level by level.
 """
 
 from __future__ import annotations
 
 import json
-import math
 import random
 from dataclasses import dataclass, field
 
@@ -35,6 +32,7 @@ from pyspark.sql import functions as F
 
 from climhaz.functions.columns import is_train
 from climhaz.operators import features as FE
+from climhaz.operators.leaf_boosting import LeafBoosted, fit_leaf_boosted
 from climhaz.operators.parallel import current_session, run_all
 
 TARGETS = {"flood": "flood_target", "heatwave": "heatwave_target", "compound": "compound_target"}
@@ -127,11 +125,6 @@ LEAVES_GRID = [{"rounds": r, "leaves": l, "rate": a} for r in (50, 100) for l in
 FAMILY_GRIDS = {"forest": FOREST_GRID, "boosted_depth": DEPTH_GRID, "boosted_leaves": LEAVES_GRID}
 
 
-def depth_for_leaves(leaves: int) -> int:
-    """Smallest tree depth whose leaf count reaches ``leaves``."""
-    return max(1, math.ceil(math.log2(leaves)))
-
-
 def estimator(family: str, setting: dict | None, label: str, features: str = "features"):
     """An unfitted MLlib estimator of a family with one setting."""
     s = setting or {}
@@ -145,10 +138,6 @@ def estimator(family: str, setting: dict | None, label: str, features: str = "fe
     if family == "boosted_depth":
         return GBTClassifier(featuresCol=features, labelCol=label, weightCol="w", seed=SEED,
                              maxIter=s.get("rounds", 20), maxDepth=s.get("depth", 5), stepSize=s.get("rate", 0.1))
-    if family == "boosted_leaves":
-        return GBTClassifier(featuresCol=features, labelCol=label, weightCol="w", seed=SEED,
-                             maxIter=s.get("rounds", 20), maxDepth=depth_for_leaves(s.get("leaves", 31)),
-                             stepSize=s.get("rate", 0.1), minInstancesPerNode=20, maxBins=255)
     raise ValueError(f"unknown model family {family}")
 
 
@@ -168,6 +157,8 @@ def fit(rows: DataFrame, family: str, label: str, setting: dict | None = None):
     if family == "logistic":
         # scikit-learn's C = 1 objective divided by the weight total
         s["reg"] = 1.0 / float(pos + neg)
+    if family == "boosted_leaves":
+        return fit_leaf_boosted(data, label, **s)
     return estimator(family, s, label).fit(data.withColumn(label, F.col(label).cast("double")))
 
 
@@ -181,6 +172,8 @@ class ConstantScore:
 def score(model, rows: DataFrame, out: str = "p") -> DataFrame:
     if isinstance(model, ConstantScore):
         return rows.withColumn(out, F.lit(float(model.p)))
+    if isinstance(model, LeafBoosted):
+        return rows.withColumn(out, model.probability(F.col("features")))
     scored = model.transform(rows)
     return positive_probability(scored, out).drop("rawPrediction", "probability", "prediction")
 
@@ -338,7 +331,6 @@ MODEL_LOADERS = {
     "logistic": LogisticRegressionModel,
     "forest": RandomForestClassificationModel,
     "boosted_depth": GBTClassificationModel,
-    "boosted_leaves": GBTClassificationModel,
 }
 
 
@@ -346,6 +338,9 @@ def save_model(model, path: str) -> None:
     if isinstance(model, ConstantScore):
         write_json(current_session(), json.dumps({"constant": model.p}), f"{path}_constant")
         return
+    if isinstance(model, LeafBoosted):
+        write_json(current_session(), model.to_json(), path)
+        return
     model.write().overwrite().save(path)
 
 
@@ -353,6 +348,8 @@ def load_model(family: str, path: str):
     text = read_json(current_session(), f"{path}_constant")
     if text is not None:
         return ConstantScore(json.loads(text)["constant"])
+    if family == "boosted_leaves":
+        return LeafBoosted.from_json(read_json(current_session(), path))
     return MODEL_LOADERS[family].load(path)
 
 

@@ -8,10 +8,12 @@ repeated values collapse in the map-side partial aggregate before any shuffle.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -102,18 +104,50 @@ QUANTILE_FINAL_VALUES = 4096  # left in a bracket when they are sorted
 @dataclass
 class _Bracket:
     """Where an order statistic must lie: strictly between two values, ``before`` values of the column being smaller."""
-    low: float | None
-    high: float | None
+    low: float
+    high: float
     before: int
     rows: int
 
-    def inside(self, x: F.Column) -> F.Column:
-        kept = x.isNotNull()
-        if self.low is not None:
-            kept &= x > F.lit(self.low)
-        if self.high is not None:
-            kept &= x < F.lit(self.high)
-        return F.when(kept, x)
+
+def _columns(batch: pa.RecordBatch) -> Iterator[tuple[str, np.ndarray]]:
+    for name, column in zip(batch.schema.names, batch.columns):
+        x = column.to_numpy(zero_copy_only=False).astype(float)
+        yield name, x[~np.isnan(x)]
+
+
+def _count_around(df: DataFrame, ends: dict[str, list[float]]) -> dict[str, np.ndarray]:
+    """How many values of each column lie below, on and between the given ends, in turn."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = {c: np.zeros(2 * len(e) + 1, np.int64) for c, e in ends.items()}
+        for batch in batches:
+            for c, x in _columns(batch):
+                places = np.searchsorted(ends[c], x, "left") + np.searchsorted(ends[c], x, "right")
+                counts[c] += np.bincount(places, minlength=len(counts[c]))
+        rows = [(c, i, n) for c, found in counts.items() for i, n in enumerate(found.tolist())]
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], ["column", "place", "n"])
+
+    sums = df.select(*ends).mapInArrow(run, "column string, place long, n long").groupBy("column", "place").agg(F.sum("n").alias("n"))
+    counts = {c: np.zeros(2 * len(e) + 1, np.int64) for c, e in ends.items()}
+    for row in sums.collect():
+        counts[row.column][row.place] = row.n
+    return counts
+
+
+def _sorted_values(df: DataFrame, stats: list[tuple[tuple[str, int], _Bracket]]) -> dict[tuple[str, int], float]:
+    """Order statistics whose brackets hold few values: these are sorted."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = dict(_columns(batch))
+            for i, ((c, _), b) in enumerate(stats):
+                x = columns[c]
+                x = x[(x > b.low) & (x < b.high)]
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(x), i)), pa.array(x)], ["i", "x"])
+
+    ranks = F.array(*[F.lit(k - b.before + 1) for (_, k), b in stats])
+    values = df.select(*{c: None for (c, _), _ in stats}).mapInArrow(run, "i long, x double").groupBy("i").agg(F.sort_array(F.collect_list("x")).alias("x"))
+    chosen = values.select("i", F.element_at("x", F.element_at(ranks, (F.col("i") + 1).cast("int"))).alias("x")).collect()
+    return {stats[row.i][0]: row.x for row in chosen}
 
 
 def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float]) -> DataFrame:
@@ -121,67 +155,58 @@ def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float]) -> Da
     ``percentile`` computes them. NULL and NaN do not count; infinite values do. Columns without values give no rows.
 
     A sketch of the values brackets each order statistic between two of them, a second pass counts what
-    lies below and on the bracket's ends, and the next round works inside. About a five-thousandth of the values is left each time,
-    until few enough remain to sort. All columns share the passes, rows are never shuffled, and only
-    the ends and counts reach the driver."""
-    xs = {c: F.when(~F.isnan(F.col(f"`{c}`").cast("double")), F.col(f"`{c}`").cast("double")) for c in columns}
-    totals = df.agg(*[F.count(x).alias(str(i)) for i, x in enumerate(xs.values())]).first()
-    counts = {c: n for c, n in zip(columns, totals) if n}
-    ranks = {(c, k) for c, n in counts.items() for p in probs for k in (math.floor(p * (n - 1)), math.ceil(p * (n - 1)))}
-    live = {(c, k): _Bracket(None, None, 0, counts[c]) for c, k in sorted(ranks)}
+    lies below, on and between these ends, and the next round works inside. About a five-thousandth of the values is left each time,
+    until few enough remain to sort. All columns share the passes, and only ends and counts reach the driver."""
+    inf = float("inf")
+    df = df.select(*[F.col(f"`{c}`").cast("double").alias(c) for c in columns])
+    ends = {c: [-inf, inf] for c in columns}
+    ranks: dict[str, list[int]] = {}
+    live: dict[tuple[str, int], _Bracket] = {}
     found: dict[tuple[str, int], float] = {}
-
-    def ask(items: list, expressions: Callable) -> list:
-        return list(zip(items, df.agg(*[e.alias(str(i)) for i, e in enumerate(map(expressions, items))]).first())) if items else []
-
-    while live:
+    totals = {}
+    while ends:
+        for c, counts in _count_around(df, ends).items():
+            if c not in totals:
+                totals[c] = n = int(counts.sum())
+                ranks[c] = sorted({k for p in probs for k in (math.floor(p * (n - 1)), math.ceil(p * (n - 1)))}) if n else []
+            upto = np.cumsum(counts)
+            for k in ranks[c]:
+                if (c, k) in found:
+                    continue
+                place = int(np.searchsorted(upto, k, "right"))
+                if place % 2:
+                    found[c, k] = ends[c][place // 2]
+                    live.pop((c, k), None)
+                else:
+                    live[c, k] = _Bracket(ends[c][place // 2 - 1], ends[c][place // 2], int(upto[place] - counts[place]), int(counts[place]))
         few = [(at, b) for at, b in live.items() if b.rows <= QUANTILE_FINAL_VALUES]
-        for (at, _), x in ask(few, lambda s: F.element_at(F.sort_array(F.collect_list(s[1].inside(xs[s[0][0]]))), s[0][1] - s[1].before + 1)):
-            found[at] = x
-            del live[at]
-        shared: dict[tuple, list] = {}  # statistics in one bracket share its sketch
-        for (c, k), b in live.items():
-            shared.setdefault((c, b.low, b.high), []).append((k, b))
-
-        def sketch(group: tuple) -> F.Column:
-            (c, _, _), stats = group
-            slack = 2 / QUANTILE_ACCURACY
-            ends = [min(max((k - b.before) / b.rows + side, 0.0), 1.0) for k, b in stats for side in (-slack, slack)]
-            return F.percentile_approx(stats[0][1].inside(xs[c]), ends, QUANTILE_ACCURACY)
-
-        ends = [((c, k), b, *sorted(values[2 * i:2 * i + 2]))
-                for ((c, _, _), stats), values in ask(list(shared.items()), sketch) for i, (k, b) in enumerate(stats)]
-
-        def sizes(stat: tuple) -> F.Column:
-            (c, _), b, low, high = stat
-            x = b.inside(xs[c])
-            return F.struct(*[F.count_if(test).alias(name) for name, test in (
-                ("below", x < low), ("low", x == low), ("under", x < high), ("high", x == high))])
-
-        for (at, b, low, high), n in ask(ends, sizes):
-            rank = at[1] - b.before
-            if n.below <= rank < n.below + n.low:
-                found[at] = low
-            elif n.under <= rank < n.under + n.high:
-                found[at] = high
-            elif rank < n.below:
-                live[at] = _Bracket(b.low, low, b.before, n.below)
-            elif rank < n.under:
-                live[at] = _Bracket(low, high, b.before + n.below + n.low, n.under - n.below - n.low)
-            else:
-                live[at] = _Bracket(high, b.high, b.before + n.under + n.high, b.rows - n.under - n.high)
-            if at in found:
-                del live[at]
+        if few:
+            found |= _sorted_values(df, few)
+            live = {at: b for at, b in live.items() if at not in found}
+        ends = _bracketing_ends(df, live) if live else {}
 
     out = []
-    for c, n in counts.items():
-        for p in probs:
+    for c, n in totals.items():
+        for p in probs if n else []:
             place = p * (n - 1)
             lower, upper = found[c, math.floor(place)], found[c, math.ceil(place)]
-            out.append((c, float(p), lower if lower == upper else lower + (place - math.floor(place)) * (upper - lower)))
+            out.append((c, float(p), float(lower if lower == upper else lower + (place - math.floor(place)) * (upper - lower))))
     return df.sparkSession.createDataFrame(out, "column string, p double, q double")
 
 
+def _bracketing_ends(df: DataFrame, live: dict[tuple[str, int], _Bracket]) -> dict[str, list[float]]:
+    """By column, values close to the wanted order statistics on both sides, and the ends of their brackets so far."""
+    shared: dict[tuple, list] = {}  # statistics in one bracket share its sketch
+    for (c, k), b in live.items():
+        shared.setdefault((c, b.low, b.high), []).extend((k - b.before) / b.rows + side for side in (-2 / QUANTILE_ACCURACY, 2 / QUANTILE_ACCURACY))
+    sketches = [F.percentile_approx(F.when((F.col(f"`{c}`") > low) & (F.col(f"`{c}`") < high), F.col(f"`{c}`")), [min(max(x, 0.0), 1.0) for x in at], QUANTILE_ACCURACY)
+                for (c, low, high), at in shared.items()]
+    ends: dict[str, set[float]] = {}
+    for (c, low, high), values in zip(shared, df.agg(*[x.alias(str(i)) for i, x in enumerate(sketches)]).first()):
+        ends.setdefault(c, set()).update([low, high, *values])
+    return {c: sorted(values) for c, values in ends.items()}
+
+
 QUARTILES = [0.25, 0.5, 0.75]
 
 

@@ -137,7 +137,7 @@ def boosted_depth_model(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def boosted_leaves_model(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Leaf-limited boosted trees (depth stand-in) per target."""
+    """Boosted trees grown by leaf count per target."""
     return family_job(spark, base_dir, "boosted_leaves")
 
 

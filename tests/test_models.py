@@ -7,10 +7,12 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from climhaz.operators import features as FE
+from climhaz.operators import leaf_boosting as LB
 from climhaz.operators import metrics as M
 from climhaz.operators import models as MD
 from climhaz.plans import models as P
@@ -56,8 +58,48 @@ def test_balanced_weights(spark):
     assert w == pytest.approx([2.0, 4 / 6, 4 / 6, 4 / 6])
 
 
-def test_leaf_depth_rule():
-    assert (MD.depth_for_leaves(15), MD.depth_for_leaves(31)) == (4, 5)
+def plain_leaf_tree(x, gradient, curvature, leaves):
+    """Rows of each leaf, splitting the leaf that gains most over all cuts of all features."""
+    def best(rows):
+        top = (0.0, None)
+        for f in range(x.shape[1]):
+            for cut in np.unique(x[rows, f])[:-1]:
+                left, right = rows[x[rows, f] <= cut], rows[x[rows, f] > cut]
+                if min(len(left), len(right)) >= LB.LEAST_ROWS:
+                    part = lambda r: gradient[r].sum() ** 2 / curvature[r].sum()
+                    gain = part(left) + part(right) - part(rows)
+                    top = max(top, (gain, (tuple(left), tuple(right))), key=lambda t: t[0])
+        return top
+
+    groups = {tuple(range(len(x))): best(np.arange(len(x)))}
+    while len(groups) < leaves and (most := max(groups, key=lambda g: groups[g][0])) and groups[most][0] > 0:
+        for side in groups.pop(most)[1]:
+            groups[side] = best(np.array(side))
+    return {frozenset(g) for g in groups}
+
+
+@pytest.mark.parametrize("leaves", [2, 7, 15])
+def test_trees_split_the_best_leaf_first(spark, leaves):
+    draw = np.random.default_rng(6)
+    x = draw.integers(0, 30, (900, 3)).astype(float)
+    chance = np.where(x[:, 0] < 4, np.where(x[:, 1] < 10, 0.9, x[:, 2] / 40), 0.2 + 0.01 * x[:, 1])  # deep on one side
+    y = (draw.random(900) < chance).astype(float)
+    rows = spark.createDataFrame([(*map(float, r), float(t), 1.0) for r, t in zip(x, y)], "a double, b double, c double, y double, w double")
+    model = LB.fit_leaf_boosted(MD.assemble(rows.repartition(4), ["a", "b", "c"]), "y", rounds=1, leaves=leaves)
+    p = y.mean()
+    node = model.trees[0].leaves(model.bins(x))
+    found = {frozenset(np.flatnonzero(node == n).tolist()) for n in set(node.tolist())}
+    assert found == plain_leaf_tree(x, p - y, np.full(900, p * (1 - p)), leaves) and len(found) == leaves
+
+
+def test_leaf_boosted_model_survives_storage(planted, tmp_path):
+    model = MD.fit(planted, "boosted_leaves", "y", {"rounds": 5, "leaves": 7, "rate": 0.3})
+    assert len(model.trees) == 5 and all(tree.feature.count(-1) <= 7 for tree in model.trees)
+    MD.save_model(model, str(tmp_path / "model"))
+    loaded = MD.load_model("boosted_leaves", str(tmp_path / "model"))
+    both = MD.score(loaded, MD.score(model, planted, "before"), "after")
+    assert both.where("before != after").isEmpty() and both.select("before").distinct().count() > 5
+
 
 
 def test_logistic_job_on_tables(spark, sf001):
