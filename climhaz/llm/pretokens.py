@@ -9,6 +9,7 @@ as an end mark, are encoded whole, as are those with characters of other scripts
 from __future__ import annotations
 
 import os
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -200,6 +201,12 @@ class PretokenEncoder:
         return ids, counts
 
 
+@lru_cache(maxsize=1)
+def encoder_of(tokenizer_json: str) -> PretokenEncoder:
+    """The encoder of a tokenizer; a Python worker keeps it, with the pre-tokens it remembers, for its next tasks."""
+    return PretokenEncoder(tokenizer_json)
+
+
 def spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Positions start, start + 1, ... of every range, one after another."""
     before = np.cumsum(sizes) - sizes

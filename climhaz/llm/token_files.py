@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +20,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from climhaz.llm import arrays
-from climhaz.llm.pretokens import PretokenEncoder, spread
+from climhaz.llm.pretokens import encoder_of, spread
 from climhaz.llm.storage import stored, table
 
 SHARD_BYTES = 4_000_000  # of text in one shard; one longer document has its own
-ROUNDS = 6
 LEAST_COUNT = 24  # of a pair that becomes a rule
 END_ID = 0  # appended to each document
 
@@ -32,48 +32,52 @@ _SHARD_SCHEMA = ("part long, shard long, doc_ids array<long>, n_tokens array<lon
                  "first_rule long, rules binary, lengths binary, width int, symbols binary")
 
 
-def _pair_slots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return ((left * np.uint32(0x9E3779B1)) ^ (right * np.uint32(0x85EBCA77))) >> np.uint32(12)
-
-
 def compress_ids(ids: np.ndarray, counts: np.ndarray, first_rule: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Symbols, rules (pairs of symbols; rule i defines ``first_rule`` + i) and symbols
     per document. Pairs never span two documents.
 
     Each round counts pairs in a hash table, one pair for each slot, turns the frequent
-    ones into rules and replaces every other pair in a run of overlapping ones.
+    ones into rules and replaces every other pair in a run of overlapping ones. Only pairs with a symbol
+    of the round before are counted, as no other can have become frequent. Rounds go on until none
+    is, or until the rules fill the two-byte symbols that the tokenizer's ids leave free.
     """
     symbols = ids.astype(np.uint32)
     ends = np.zeros(len(symbols), bool)
     ends[np.cumsum(counts)[counts > 0] - 1] = True
     rules = np.zeros((0, 2), np.uint32)
-    for _ in range(ROUNDS):
-        if len(symbols) < 2:
-            break
-        left, right, slot = symbols[:-1], symbols[1:], _pair_slots(symbols[:-1], symbols[1:])
-        keeper = np.zeros(_SLOTS, np.int32)
+    keeper, name = np.zeros(_SLOTS, np.int32), np.zeros(_SLOTS, np.uint32)
+    at = np.flatnonzero(~ends[:-1])
+    while len(at):
+        pairs = (symbols[at].astype(np.uint64) << np.uint64(32)) | symbols[at + 1]
+        slot = ((pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)).astype(np.int32)
         keeper[slot] = np.arange(len(slot), dtype=np.int32)
-        same = keeper[slot]
-        same = (left[same] == left) & (right[same] == right) & ~ends[:-1]
+        same = pairs[keeper[slot]] == pairs
         seen = np.bincount(slot[same], minlength=_SLOTS)
-        room = 65536 - first_rule - len(rules) if first_rule < 65536 else 65536
+        room = 65536 - first_rule - len(rules) if first_rule < 65536 else len(seen)
         frequent = np.flatnonzero(seen >= LEAST_COUNT)
-        frequent = frequent[np.argsort(-seen[frequent], kind="stable")][:max(0, min(room, 4096))]
+        if len(frequent) > room:
+            frequent = frequent[np.argsort(-seen[frequent], kind="stable")][:max(0, room)]
         if not len(frequent):
             break
-        name = np.zeros(_SLOTS, np.uint32)
+        name[:] = 0
         name[frequent] = first_rule + len(rules) + np.arange(len(frequent))
-        rules = np.concatenate([rules, np.stack([left[keeper[frequent]], right[keeper[frequent]]], axis=1)])
-        at = np.flatnonzero(same & (name[slot] > 0))
+        rules = np.concatenate([rules, pairs[keeper[frequent]].view(np.uint32).reshape(-1, 2)[:, ::-1]])
+        chosen = np.flatnonzero(same & (name[slot] > 0))
+        at, slot = at[chosen], slot[chosen]
         run = np.ones(len(at), bool)
         run[1:] = at[1:] != at[:-1] + 1
         start = np.maximum.accumulate(np.where(run, np.arange(len(at)), 0))
-        at = at[(np.arange(len(at)) - start) % 2 == 0]
-        symbols[at] = name[slot[at]]
+        other = (np.arange(len(at)) - start) % 2 == 0
+        at = at[other]
+        symbols[at] = name[slot[other]]
         ends[at] = ends[at + 1]
         keep = np.ones(len(symbols), bool)
         keep[at + 1] = False
         symbols, ends = symbols[keep], ends[keep]
+        at -= np.arange(len(at))  # each replaced pair before has left one place less
+        near = np.zeros(len(symbols) + 1, bool)
+        near[at], near[at - 1] = True, True  # the last place stands for the one before the first
+        at = np.flatnonzero(near[:-2] & ~ends[:-1])
     n_symbols = np.zeros(len(counts), np.int64)
     n_symbols[counts > 0] = np.diff(np.flatnonzero(ends), prepend=-1)
     return symbols, rules, n_symbols
@@ -89,18 +93,15 @@ def expansion_lengths(rules: np.ndarray, first_rule: int) -> np.ndarray:
 
 def expand(symbols: np.ndarray, rules: np.ndarray, first_rule: int) -> np.ndarray:
     """The ids that a string of symbols stands for."""
-    symbols = symbols.astype(np.uint32)
-    while True:
-        inner = symbols >= first_rule
-        if not inner.any():
-            return symbols
-        sizes = inner + 1
-        last = np.cumsum(sizes) - 1
-        wide = np.empty(int(last[-1]) + 1, np.uint32)
-        wide[last[~inner]] = symbols[~inner]
-        pairs = rules[symbols[inner] - first_rule]
-        wide[last[inner] - 1], wide[last[inner]] = pairs[:, 0], pairs[:, 1]
-        symbols = wide
+    texts: list[list[int]] = []
+    for pair in rules.tolist():
+        left, right = ([x] if x < first_rule else texts[x - first_rule] for x in pair)
+        texts.append(left + right)
+    sizes = np.array([1, *map(len, texts)])  # a plain id first, then the rules
+    known = np.fromiter(chain.from_iterable(texts), np.uint32)
+    rule = np.maximum(symbols.astype(np.int64) - first_rule + 1, 0)
+    starts = np.where(rule > 0, (np.cumsum(sizes) - sizes - 1)[rule], len(known) + np.arange(len(symbols)))
+    return np.concatenate([known, symbols.astype(np.uint32)])[spread(starts, sizes[rule])]
 
 
 def document_ids(shard: dict, number: int) -> np.ndarray:
@@ -117,9 +118,9 @@ def write_token_files(docs: DataFrame, tokenizer_json: str) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = None, TaskContext.get().partitionId()
+        part = TaskContext.get().partitionId()
         for number, batch in enumerate(arrays.byte_slices(batches, "text", SHARD_BYTES)):
-            encoder = encoder or PretokenEncoder(shared.value)
+            encoder = encoder_of(shared.value)
             ids, counts = encoder.encode(batch.column("text"))
             ids = np.insert(ids, np.cumsum(counts), END_ID)
             counts = counts + 1

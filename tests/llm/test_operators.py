@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from climhaz.llm import mixing, near_duplicates, nearest, packing, secrets, token_counts, token_files, top_products, toxicity
 from climhaz.llm.components import connected_components
+from climhaz.llm.pretokens import PretokenEncoder
 from climhaz.llm.storage import stored, with_places
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -128,7 +129,7 @@ def test_added_tokens_keep_their_ids():
 
     content = token_files.read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     texts = ["plain text", "one<|endoftext|>two <|endoftext|>", "", None, "<|endof", "text|> 漢字<|endoftext|>", "<|endoftext|>", "end"]
-    ids, counts = token_files.PretokenEncoder(content).encode(pa.array(texts))
+    ids, counts = PretokenEncoder(content).encode(pa.array(texts))
     want = [Tokenizer.from_str(content).encode(text or "", add_special_tokens=False).ids for text in texts]
     assert [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])] == want and 50256 in want[1]
 
