@@ -20,12 +20,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from climhaz.llm import arrays
-from climhaz.llm.storage import table
+from climhaz.llm.storage import stored, table
 from climhaz.llm.vectors import best_of, matrix, ranked, usable
 
 TABLES = 16
 PROBES = 12  # buckets that a query visits in each table
-BUCKET_ROWS = 4000  # vectors of a bucket compared in one block
+BUCKET_ROWS = 4000  # vectors, and queries, of a bucket compared in one block
+ALL_AXES = 1 << 30
 
 
 def rotate(x: np.ndarray, seed: int) -> np.ndarray:
@@ -102,9 +103,37 @@ def _compare(k: int):
     return run
 
 
+def _search(rows: DataFrame, classes: dict[tuple[int, int], float], k: int, tables: int, probes: int) -> DataFrame:
+    """The k best candidates that each query finds in its buckets. Vectors and queries of a crowded bucket are both
+    dealt to blocks, and every pair of blocks is compared in a place of its own."""
+    columns = ["vec_id", "asks", "vector", "size", "magnitude"]
+    schema = rows.select("vec_id", F.col("is_query").alias("asks"), "vector", F.array(F.lit(0).cast("long")).alias("buckets")).schema
+
+    def placed(df: DataFrame, asks: bool) -> DataFrame:
+        found = df.withColumn("asks", F.lit(asks)).select(columns).mapInArrow(_buckets(classes, tables, probes), schema)
+        return found.select("vec_id", "asks", "vector", F.explode("buckets").alias("bucket"))
+
+    both = placed(rows, False).unionByName(placed(rows.where("is_query"), True))
+    size = lambda asks: F.ceil(F.count_if(F.col("asks") == asks) / BUCKET_ROWS)
+    crowded = both.groupBy("bucket").agg(size(False).alias("blocks"), size(True).alias("query_blocks")).where("blocks > 1 OR query_blocks > 1")
+    both = both.join(F.broadcast(crowded), "bucket", "left")  # at most one row per axis, table and class
+
+    def block(count: str, own: Column) -> Column:
+        """The row's own block, or all blocks of the other kind."""
+        n = F.coalesce(count, F.lit(1).cast("long"))
+        n = F.greatest(n, F.lit(1).cast("long"))
+        return F.when(own, F.array(F.pmod(F.xxhash64("vec_id"), n))).otherwise(F.sequence(F.lit(0).cast("long"), n - 1))
+
+    both = both.withColumn("block", F.explode(block("blocks", ~F.col("asks")))).withColumn("query_block", F.explode(block("query_blocks", F.col("asks"))))
+    both = both.select("vec_id", "asks", "vector", F.xxhash64("bucket", "block", "query_block").alias("block"))
+    found = both.repartition("block").sortWithinPartitions("block").mapInArrow(_compare(k), "query_id long, vec_id long, score double")
+    return ranked(found, k)
+
+
 def nearest_neighbours(vectors: DataFrame, asks: Column, k: int = 20, tables: int = TABLES, probes: int = PROBES) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: for each row where ``asks`` holds, its k nearest
-    others by inner product among the candidates, ties to the smaller id.
+    others by inner product among the candidates, ties to the smaller id. A query whose buckets hold fewer than k
+    others looks into all buckets of one table, which hold every vector; so it gets k rows, or all there are.
 
     ``vectors`` needs a unique ``vec_id`` and ``vector``. Vectors that are NULL, empty, zero or hold NULL
     or non-finite components take no part; only vectors of equal length are compared.
@@ -117,22 +146,15 @@ def nearest_neighbours(vectors: DataFrame, asks: Column, k: int = 20, tables: in
     largest = rows.groupBy("size", "magnitude").agg(F.max("norm").alias("norm")).collect()  # a row per length and power of 2
     classes = {(row["size"], row.magnitude): row.norm for row in largest}
 
-    columns = ["vec_id", "asks", "vector", "size", "magnitude"]
-    schema = rows.select("vec_id", F.col("is_query").alias("asks"), "vector", F.array(F.lit(0).cast("long")).alias("buckets")).schema
-    filed = rows.withColumn("asks", F.lit(False)).select(columns).mapInArrow(_buckets(classes, tables, probes), schema)
-    asked = rows.where("is_query").withColumn("asks", F.lit(True)).select(columns).mapInArrow(_buckets(classes, tables, probes), schema)
-    filed = filed.select("vec_id", "asks", "vector", F.explode("buckets").alias("bucket"))
-    asked = asked.select("vec_id", "asks", "vector", F.explode("buckets").alias("bucket"))
-
-    crowded = filed.groupBy("bucket").agg(F.ceil(F.count("*") / BUCKET_ROWS).alias("blocks")).where("blocks > 1")
-    one = F.coalesce("blocks", F.lit(1).cast("long"))
-    filed = filed.join(F.broadcast(crowded), "bucket", "left")  # at most one row per axis, table and class
-    filed = filed.withColumn("block", F.pmod(F.xxhash64("vec_id"), one))
-    asked = asked.join(F.broadcast(crowded), "bucket", "left").withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), one - 1)))
-    both = filed.select("vec_id", "asks", "vector", "bucket", "block").union(asked.select("vec_id", "asks", "vector", "bucket", "block"))
-    both = both.select("vec_id", "asks", "vector", F.xxhash64("bucket", "block").alias("block"))
-    found = both.repartition("block").sortWithinPartitions("block").mapInArrow(_compare(k), "query_id long, vec_id long, score double")
-    return ranked(found, k)
+    found = stored(_search(rows, classes, k, tables, probes), "neighbours")
+    full = found.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"))
+    short = rows.where("is_query").join(full, "vec_id", "left_anti").select("vec_id")
+    short = stored(short, "short-queries")
+    if short.isEmpty():
+        return found
+    again = rows.join(short.withColumn("short", F.lit(True)), "vec_id", "left").withColumn("is_query", F.coalesce("short", F.lit(False))).drop("short")
+    whole = _search(again, classes, k, 1, ALL_AXES)
+    return found.join(short, found.query_id == short.vec_id, "left_anti").unionByName(whole)
 
 
 def nearest_embeddings(spark, sf_dir: str) -> DataFrame:

@@ -82,6 +82,19 @@ def test_vector_searches(spark):
     assert np.mean([len(near[q] & set(want[q])) / 20 for q in want]) >= 0.9
 
 
+@pytest.mark.parametrize("n", [0, 1, 2, 15, 25, 50])
+def test_small_tables_give_every_neighbour(spark, monkeypatch, n):
+    monkeypatch.setattr(nearest, "BUCKET_ROWS", 7)
+    x = np.random.default_rng(n).normal(size=(n, 64))
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, vector array<double>")
+    found = {q: [(r["rank"], r.vec_id) for r in sorted(rows, key=lambda r: r["rank"])] for q, rows in _by(nearest.nearest_neighbours(vectors, F.col("vec_id") % 5 == 0), "query_id")}
+    assert set(found) == set(range(0, n, 5)) - ({0} if n == 1 else set())
+    for q, rows in found.items():
+        order = sorted(set(range(n)) - {q}, key=lambda i: -x[q] @ x[i])
+        assert len(rows) == min(20, n - 1) and [rank for rank, _ in rows] == list(range(1, len(rows) + 1))
+        assert n > 20 or [i for _, i in rows] == order
+
+
 def _by(df, key):
     groups = {}
     for row in df.collect():
