@@ -10,6 +10,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -112,12 +113,30 @@ def test_toxic_words_are_learnt():
         texts.append(" ".join(words))
         labels.append(int(i % 3 == 0))
     model = toxicity.fit_toxicity(texts[:600], labels[:600], 1 / 3)
-    import pyarrow as pa
-    heads, doc = toxicity.word_heads(*toxicity.arrays.text_bytes(pa.array([*texts[600:], "", None])))
-    score = model.score(np.bincount(doc, model.hits(heads), 302), np.bincount(doc, minlength=302))
+    score = toxicity.Scorer(model)(pa.array([*texts[600:], "", None]))
     assert np.mean((score[:300] >= 0.5) == np.array(labels[600:])) > 0.97 and (score[300:] < 0.5).all()
 
 
+@pytest.mark.parametrize("insult, harmless", [
+    (["preposterousgrob"], ["preposterousness"]),  # words that differ at the end only
+    (["green", "pond"], ["pond", "green"]),  # a phrase of harmless words
+    (list("林泥魚"), list("魚泥林")),  # a script without blanks
+])
+def test_whole_words_and_phrases_are_told_apart(insult, harmless):
+    draw = random.Random(5)
+    plain = [f"{draw.choice('bcdfg')}{draw.choice('aeiou')}{draw.choice('lmnrs')}{draw.choice('aeiou')}" for _ in range(300)] + ["green", "pond", *"林泥魚"]
+
+    def text(phrase):
+        words = [draw.choice(plain) for _ in range(400)]
+        words[390] = ("" if ord(phrase[0][0]) > 1000 else " ").join(phrase)  # made up, near the end of the text
+        return " ".join(words)
+
+    labels = [i % 2 for i in range(900)]
+    texts = [text(insult if y else harmless) for y in labels]
+    score = toxicity.Scorer(toxicity.fit_toxicity(texts[:600], labels[:600], 0.5))(pa.array(texts[600:]))
+    assert np.mean((score >= 0.5) == np.array(labels[600:])) > 0.95
+
+
 def test_token_files_round_trip(spark):
     from tokenizers import Tokenizer
 
@@ -137,7 +156,6 @@ def test_token_files_round_trip(spark):
 
 
 def test_added_tokens_keep_their_ids():
-    import pyarrow as pa
     from tokenizers import Tokenizer
 
     content = token_files.read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
