@@ -32,9 +32,37 @@ def write_table(df: DataFrame, root: str, name: str, run_id: str | None = None,
         writer.json(path)
     else:
         writer.parquet(path)
+    point_to_latest(df.sparkSession, path)
     return path
 
 
+def point_to_latest(spark: SparkSession, path: str) -> None:
+    """Make a finished run the one that ``latest_run`` finds. The pointer is replaced in one step, so
+    readers see the run before or this one, never a part of either."""
+    jvm, (table, run) = spark._jvm, path.rsplit("/", 1)
+    files = jvm.org.apache.hadoop.fs
+    context = files.FileContext.getFileContext(files.Path(table).toUri(), spark._jsc.hadoopConfiguration()) if "://" in table else \
+        files.FileContext.getFileContext(spark._jsc.hadoopConfiguration())
+    fresh, pointer = (files.Path(f"{table}/{name}") for name in (f"_latest-{uuid.uuid4().hex}", "_latest"))
+    out = fresh.getFileSystem(spark._jsc.hadoopConfiguration()).create(fresh)
+    out.write(bytearray(run.encode()))
+    out.close()
+    overwrite = spark.sparkContext._gateway.new_array(files.Options.Rename, 1)
+    overwrite[0] = files.Options.Rename.OVERWRITE
+    context.rename(fresh, pointer, overwrite)
+
+
+def latest_run(spark: SparkSession, root: str, name: str) -> str:
+    """The folder of the last finished run of table ``name``."""
+    table = f"{root.rstrip('/')}/{name}"
+    pointer = spark._jvm.org.apache.hadoop.fs.Path(f"{table}/_latest")
+    stream = pointer.getFileSystem(spark._jsc.hadoopConfiguration()).open(pointer)
+    try:
+        return f"{table}/{bytes(stream.readAllBytes()).decode()}"
+    finally:
+        stream.close()
+
+
 def write_and_reload(spark: SparkSession, df: DataFrame, root: str, name: str,
                      run_id: str | None = None, sort_within: list[str] | None = None) -> DataFrame:
     """Write ``df`` as a Parquet table and return a DataFrame over the written

@@ -9,12 +9,16 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import functions as F
 
+from climhaz.operators import calibration as CAL
 from climhaz.operators import features as FE
 from climhaz.operators import leaf_boosting as LB
 from climhaz.operators import metrics as M
 from climhaz.operators import models as MD
+from climhaz.plans import experiments as X
 from climhaz.plans import models as P
 
 
@@ -136,3 +140,41 @@ def test_training_table_equals_lazy_preparation(spark, request, folder):
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0
     assert want.exceptAll(got).count() == 0
+
+
+def test_a_model_of_ones_own_scores_windows(spark):
+    """The last day's first feature is the made-up model's probability."""
+    n = len(FE.FEATURES)
+    windows = spark.createDataFrame([(1, dt.date(2017, 1, d), [d / 100 if i == 13 * n else 9.0 for i in range(14 * n)]) for d in range(15, 18)],
+                                    "cell_id long, date date, flat array<double>").withColumn("features", array_to_vector("flat"))
+
+    def load():
+        return lambda x: x[:, 13, 0]
+
+    scores = X.window_scores(windows, load)
+    days = spark.createDataFrame([(1, dt.date(2017, 1, d), 0) for d in range(1, 18)], "cell_id long, date date, y int")
+    found = {w: {r.date.day: r.p for r in X.with_warmup(days, scores, w).collect()} for w in ("drop", "zero")}
+    full = {d: d / 100 for d in range(15, 18)}
+    assert found == {"drop": pytest.approx(full), "zero": pytest.approx({d: full.get(d, 0.0) for d in range(1, 18)})}
+    with pytest.raises(ValueError):
+        X.with_warmup(days, scores, "keep")
+
+
+@pytest.mark.parametrize("most", [5, 60, 100_000])
+def test_pooled_points_have_the_same_isotonic_fit(spark, most):
+    draw = np.random.default_rng(2)
+    x = np.arange(900.0)
+    y, w = draw.random(900) + x / 600, draw.integers(1, 9, 900).astype(float)
+    points = spark.createDataFrame(list(zip(x.tolist(), y.tolist(), w.tolist())), "x double, y double, w double").repartition(6)
+    blocks = []  # pooled one by one
+    for value, weight in zip(y, w):
+        blocks.append([value, weight, 1])
+        while len(blocks) > 1 and blocks[-2][0] >= blocks[-1][0]:
+            (a, v, n), (b, u, m) = blocks[-2:]
+            blocks[-2:] = [[(a * v + b * u) / (v + u), v + u, n + m]]
+    want = np.repeat([b[0] for b in blocks], [b[2] for b in blocks])
+    pooled = CAL.pooled_points(points, most)
+    assert most > 900 or pooled.count() < 500
+    model = IsotonicRegression(featuresCol="x", labelCol="y", weightCol="w").fit(pooled)
+    found = [r.p for r in CAL.apply_isotonic(points.select("x"), model, "x", "p").orderBy("x").collect()]
+    assert found == pytest.approx(want)

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from climhaz.operators.clean import align_sources, stack_sources
 from climhaz.plans.features import feature_table
 from climhaz.plans.ingest import SOURCES, aligned_climate
 from climhaz.sources import files as FS
+from climhaz.sources.sinks import latest_run, write_table
 from climhaz.sources.tables import read_table
 
 
@@ -52,3 +54,14 @@ def test_alignment_multiplies_repeated_keys(spark):
     found = align_sources(stack_sources({"left": left, "right": right}), ["left", "right"])
     want = left.join(right, ["cell_id", "date"], "full")
     assert found.columns == want.columns and sorted(map(str, found.collect())) == sorted(map(str, want.collect()))
+
+
+def test_readers_find_the_latest_finished_run(spark, tmp_path):
+    root = str(tmp_path)
+    for n in (3, 5):
+        write_table(spark.range(n), root, "numbers")
+        assert spark.read.parquet(latest_run(spark, root, "numbers")).count() == n
+    with pytest.raises(Exception):
+        write_table(spark.range(9).select(F.raise_error(F.lit("made-up failure")).cast("int").alias("id")), root, "numbers")
+    assert spark.read.parquet(latest_run(spark, root, "numbers")).count() == 5
+    assert spark.read.parquet(f"{root}/numbers").where("run_id IS NOT NULL").count() == 8
