@@ -9,7 +9,7 @@ from climhaz.functions.columns import split_of
 
 DEFAULT_COUNTRY = "Veridia"
 
-# Interval embedded in an event id such as DFO_1641_From_20000918_to_20001021.
+# Interval embedded in an event id such as DFO_7_From_20030104_to_20030119.
 INTERVAL_PATTERN = r"From_([0-9]{8})_to_([0-9]{8})"
 
 CLEAN_EVENT_COLUMNS = [

@@ -230,16 +230,6 @@ def impute(df: DataFrame, cols: list[str], key: str = "cell_id") -> tuple[DataFr
     return fill_means(filled, means, cols), means
 
 
-def fit_scaler(df: DataFrame, cols: list[str]) -> DataFrame:
-    """One row per feature: training mean and population std."""
-    train = df.filter(is_train("date"))
-    stats = train.agg(*[F.struct(F.avg(c).alias("mean"), F.stddev_pop(c).alias("std")).alias(c) for c in cols])
-    return stats.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("feature"), F.col(f"{c}.mean").alias("mean"), F.col(f"{c}.std").alias("std"))
-        for c in cols
-    ])).alias("s")).select("s.*")
-
-
 def fill_and_scale_stats(filled: DataFrame, cols: list[str], train: Column | None = None) -> tuple[dict, dict]:
     """Fill means and the scaler of the mean-filled columns from one pass
     over the forward-filled rows.
@@ -284,11 +274,6 @@ def fill_and_scale(filled: DataFrame, cols: list[str], means: dict, scaler: dict
     return filled.select(*out)
 
 
-def collect_scaler(scaler: DataFrame) -> dict[str, tuple[float, float]]:
-    """The fitted scaler as a small dict (one entry per feature)."""
-    return {r.feature: (r.mean, r.std) for r in scaler.collect()}
-
-
 # ---- sequences and folds --------------------------------------------------
 
 SEQUENCE_LENGTH = 14

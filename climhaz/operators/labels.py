@@ -78,8 +78,7 @@ def label_days(daily: DataFrame, clean_events: DataFrame, key: str = "cell_id")
     Thresholds are fitted per series inside the same window pass, so the daily
     table is shuffled once by series and never joined back to its own
     aggregate. Flood days come from the event intervals and apply to every
-    series; the distinct event-day table is broadcast only after its size is
-    checked.
+    series; the table of distinct event days is bounded by the calendar.
     """
     days = event_days(clean_events).select("date", F.lit(1).alias("_flood"))
     with_flood = daily.join(days, "date", "left")

@@ -198,7 +198,7 @@ def f1_of(scored: DataFrame, label: str, p: str = "p") -> float:
 def with_folds(rows: DataFrame, folds: DataFrame) -> DataFrame:
     """Rows tagged with every (fold, role) their date belongs to; the fold
     table has one row per fold and date, so its size is bounded by the
-    calendar and it is broadcast after a size check."""
+    calendar."""
     return rows.join(folds, "date")
 
 

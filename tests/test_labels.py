@@ -73,7 +73,7 @@ def test_persistence_edge_case(spark):
 
 def test_interval_extraction(spark):
     df = spark.createDataFrame(
-        [("DFO_1641_From_20000918_to_20001021",), ("DFO_1_From_20000230_to_20000301",), ("DFO_2",)],
+        [("DFO_7_From_20030104_to_20030119",), ("DFO_1_From_20000230_to_20000301",), ("DFO_2",)],
         "system_index string",
     )
     rows = extract_interval(df).collect()
