@@ -31,7 +31,7 @@ from climhaz.llm.storage import stored, table
 
 WINDOW = 20
 RUN = 10
-BATCH_BYTES = 8_000_000  # of text taken apart at once; one longer text stands alone
+BATCH_BYTES = 4_000_000  # of text taken apart at once; one longer text stands alone
 SLICE_BYTES = 32_000_000  # of text whose windows share a slice of the hash space
 MOST_TASKS = 200_000  # that slices and documents are dealt to
 CELLS = 1 << 24  # of a slice's sketch, in each of its two rows
