@@ -1,11 +1,14 @@
 """Interleave sources in the shares of their target weights by Pfair scheduling.
 
-Each source's documents are cut into blocks of equal size. With a share of n of the W
-slots of a cycle, a source's j-th block is released at slot floor(j * W / n) and due by
-slot ceil((j + 1) * W / n). The earliest deadline among released blocks gets each slot.
-So in a cycle each source is always less than one block away from its share. Shares are
-rarely whole numbers of slots: what rounding gives or takes in one cycle is carried to the next. So at every moment each
-source is less than two blocks away from its exact share, until it has no blocks left; then the others share its slots.
+Each source's documents are cut into blocks of equal size, and each slot of the mix takes one block. All sources
+last in proportion to their weights; when one has no blocks left, the others share its slots. So the
+share due to a source by any slot is a plain sum over the sources, and so are the slots where a block is released
+(the share reaches its number) and due (the share reaches the next one). The earliest deadline among released
+blocks gets each slot, which keeps every source less than one block from its exact share all the time.
+
+The mix is planned in cycles of many slots side by side. What a cycle leaves waiting is the start of the
+next. It is guessed at first; cycles that began with a wrong guess are planned again. Two plans of a
+cycle that begin differently soon meet, so a few passes give the plan that a single pass from slot to slot would.
 """
 
 from __future__ import annotations
@@ -15,94 +18,91 @@ from pyspark.sql import functions as F
 
 from climhaz.llm.storage import stored, table
 
-SLOTS = 1000  # of a cycle
+CYCLE = 1000  # slots that are planned in one go
+LEAST_SHARE = 0.001  # of the mix, for sources without a given weight
+RUN_BLOCKS = 10_000  # blocks of a source that are listed in one go
 LANE_ROWS = 100_000  # documents of a source that are put in order in one go, about
 BLOCK_SIZE = 100_000  # characters
 
 
-def target_weights(totals: DataFrame, weights: dict[str, float] | None, power: float, slots: int) -> DataFrame:
+def target_weights(totals: DataFrame, weights: dict[str, float] | None, power: float) -> DataFrame:
     """``(source, weight)`` from given weights, or from the sources' sizes to a power.
-    A source that ``weights`` doesn't name has one slot of a cycle."""
+    A source that ``weights`` doesn't name gets the least share."""
     if weights is None:
         weight = F.pow(F.greatest("size", F.lit(1)).cast("double"), F.lit(power))
     else:
         known = F.create_map(*[F.lit(x) for pair in weights.items() for x in pair]) if weights else F.lit(None).cast("map<string,double>")
         weight = F.coalesce(known[F.col("source")].cast("double"), F.lit(0.0))
     total = F.sum("weight").over(Window.partitionBy(F.lit(0)))
-    least = F.when(total > 0, total / slots).otherwise(1.0)
+    least = F.when(total > 0, total * LEAST_SHARE).otherwise(1.0)
     return totals.withColumn("weight", weight).withColumn("weight", F.when(F.col("weight") > 0, F.col("weight")).otherwise(least))
 
 
-def schedule(totals: DataFrame, slots: int) -> DataFrame:
-    """``(source, block, position)`` for at least ``blocks`` blocks of each source, from
-    ``(source, weight, blocks)``. Cycles are filled apart from each other, once their slots are dealt out."""
-    listed = totals.agg(F.array_sort(F.collect_list(F.struct("source", F.col("weight").cast("double").alias("weight"), F.col("blocks").cast("long").alias("blocks")))).alias("all"))
-    listed = listed.where("size(all) > 0").withColumn("slots", F.lit(slots).cast("long"))
-    cycles = listed.select("all", F.posexplode(F.expr(_DEAL_SLOTS)).alias("cycle", "dealt")).repartition("cycle")
-    shares = "filter(transform(all, (x, i) -> named_struct('source', x.source, 'slots', CAST(dealt.n[i] AS int), 'given', dealt.given[i])), x -> x.slots > 0)"
-    cycles = cycles.select("cycle", F.expr(shares).alias("all")).withColumn("w", F.expr("aggregate(all, 0, (s, x) -> s + x.slots)"))
-    turns = cycles.withColumn("plan", F.expr(_EARLIEST_DEADLINE_FIRST)).select("cycle", "all", F.posexplode("plan").alias("slot", "x"))
-    return turns.select(F.expr("all[x.i].source").alias("source"), F.expr("all[x.i].given + x.turn").alias("block"),
-                        (F.col("cycle").cast("long") * slots + F.col("slot")).alias("position"))
+def block_windows(totals: DataFrame) -> DataFrame:
+    """``(source, i, block, release, due)``: the slots from ``release`` to before ``due`` in which each block may be
+    taken, from ``(source, weight, blocks)``; i numbers the sources."""
+    listed = totals.where("blocks > 0").agg(F.array_sort(F.collect_list(
+        F.struct("source", F.col("weight").cast("double").alias("weight"), F.col("blocks").cast("long").alias("blocks")))).alias("all"))
+    runs = listed.select("all", F.posexplode("all").alias("i", "own"))
+    runs = runs.select("*", F.explode(F.expr(f"sequence(0L, (own.blocks - 1) DIV {RUN_BLOCKS})")).alias("run")).repartition("i", "run")
+    blocks = runs.select("all", "i", "own", F.explode(F.expr(f"sequence(run * {RUN_BLOCKS}, least((run + 1) * {RUN_BLOCKS}, own.blocks) - 1)")).alias("block"))
+    # The slot by which a source's share reaches n blocks: what all sources have had by then.
+    slot = "round(aggregate(all, 0D, (s, x) -> s + least(x.weight * ({n} / own.weight), CAST(x.blocks AS double))), 6)"
+    return blocks.select("own.source", "i", "block", F.floor(F.expr(slot.format(n="block"))).alias("release"),
+                         F.ceil(F.expr(slot.format(n="(block + 1)"))).alias("due"))
 
 
-# Deals the slots of cycle after cycle to the sources that have blocks left: the whole part
-# of what each is owed, and the slots left over to the largest fractions. The state holds the blocks given so
-# far, what each source is still owed (less than a block), and the slots of all cycles.
-_DEAL_SLOTS = """
+# Takes the waiting block with the earliest deadline in each slot of a cycle.
+_EARLIEST_DEADLINE_FIRST = """
 aggregate(
-    sequence(0L, 2 * (aggregate(all, 0L, (s, x) -> s + x.blocks) DIV slots + size(all))),
-    named_struct('given', array_repeat(0L, size(all)), 'owed', array_repeat(0D, size(all)),
-                 'cycles', CAST(array() AS array<struct<given:array<bigint>,n:array<bigint>>>)),
-    (s, t) -> aggregate(
-        filter(array(aggregate(all, named_struct('i', 0, 'weight', 0D, 'owed', 0D), (sum, x) -> IF(s.given[sum.i] < x.blocks,
-            named_struct('i', sum.i + 1, 'weight', sum.weight + x.weight, 'owed', sum.owed + s.owed[sum.i]),
-            named_struct('i', sum.i + 1, 'weight', sum.weight, 'owed', sum.owed)))), sum -> sum.weight > 0),
-        s,
-        (old, sum) -> transform(array(transform(all, (x, i) -> IF(old.given[i] < x.blocks, x.weight / sum.weight * (slots - sum.owed) + old.owed[i], 0D))),
-            want -> transform(array(transform(want, x -> greatest(0L, CAST(floor(x + 1e-9D) AS bigint)))),
-            whole -> transform(array(slots - aggregate(whole, 0L, (a, x) -> a + x)),
-            rest -> transform(array(IF(rest = 0, NULL, array_sort(filter(
-                transform(want, (x, i) -> named_struct('key', IF(rest > 0, whole[i] - x, x - whole[i]), 'i', i)),
-                x -> old.given[x.i] < all[x.i].blocks AND (rest > 0 OR whole[x.i] > 0))))),
-            ranked -> transform(array(IF(rest = 0, NULL, ranked[CAST(least(abs(rest), size(ranked)) AS int) - 1])),
-            edge -> transform(array(transform(whole, (n, i) -> n + IF(edge IS NOT NULL AND old.given[i] < all[i].blocks AND (rest > 0 OR n > 0)
-                AND named_struct('key', IF(rest > 0, n - want[i], want[i] - n), 'i', i) <= edge, CAST(sign(rest) AS bigint), 0L))),
-            n -> named_struct('given', zip_with(old.given, n, (a, b) -> a + b), 'owed', zip_with(want, n, (a, b) -> a - b),
-                              'cycles', concat(old.cycles, array(named_struct('given', old.given, 'n', n)))))[0])[0])[0])[0])[0])[0]),
-    s -> s.cycles)
+    slots,
+    named_struct('waiting', waiting, 'taken', slice(waiting, 1, 0)),
+    (s, slot) -> named_struct(
+        'waiting', array_except(concat(s.waiting, slot.new), array(array_min(concat(s.waiting, slot.new)))),
+        'taken', concat(s.taken, array(array_min(concat(s.waiting, slot.new))))))
 """
 
 
-def cycle(shares: DataFrame) -> DataFrame:
-    """``(source, turn, slot, slots, cycle_slots)``: where each source's turns lie in a
-    cycle. The table has one row per slot."""
-    listed = shares.agg(F.array_sort(F.collect_list(F.struct("source", "slots"))).alias("all"))
-    listed = listed.where("size(all) > 0").withColumn("w", F.expr("aggregate(all, 0, (s, x) -> s + x.slots)"))
-    listed = listed.withColumn("plan", F.expr(_EARLIEST_DEADLINE_FIRST))
-    slots = listed.select("all", "w", F.posexplode("plan").alias("slot", "x"))
-    return slots.select(F.expr("all[x.i].source").alias("source"), F.col("x.turn").alias("turn"), "slot",
-                        F.expr("all[x.i].slots").alias("slots"), F.col("w").alias("cycle_slots"))
-
-
-# Chooses the source (index i) and its turn, slot by slot. The state holds the turns
-# that each source has taken so far, and the choices.
-_EARLIEST_DEADLINE_FIRST = """
-aggregate(
-    sequence(0, w - 1),
-    named_struct('taken', array_repeat(0, size(all)), 'chosen', CAST(array() AS array<struct<due:bigint,i:int,turn:int>>)),
-    (s, t) -> aggregate(
-        array(array_min(filter(
-            transform(s.taken, (k, i) -> named_struct('due', ((k + 1L) * w + all[i].slots - 1) DIV all[i].slots, 'i', i, 'turn', k)),
-            x -> x.turn < all[x.i].slots AND (CAST(x.turn AS bigint) * w) DIV all[x.i].slots <= t))),
-        s,
-        (old, x) -> named_struct('taken', transform(old.taken, (k, i) -> k + IF(i = x.i, 1, 0)), 'chosen', concat(old.chosen, array(x)))),
-    s -> s.chosen)
-"""
+def schedule(totals: DataFrame, cycle: int = CYCLE) -> DataFrame:
+    """``(source, block, position)`` for every block of every source, from ``(source, weight, blocks)``.
+    Positions run from 0 without gaps."""
+    blocks = stored(block_windows(totals), "block-windows")
+    job = F.struct("due", "i", "block")
+    every_slot = totals.sparkSession.range(blocks.count()).select(F.col("id").alias("release"), F.lit(None).cast("struct<due:bigint,i:int,block:bigint>").alias("job"))
+    slots = blocks.select("release", job.alias("job")).union(every_slot).groupBy("release").agg(F.collect_list("job").alias("new"))
+    number = F.expr(f"release DIV {cycle}")
+    cycles = slots.groupBy(number.alias("cycle")).agg(F.array_sort(F.collect_list(F.struct("release", "new"))).alias("slots"))
+
+    # The first guess: of the blocks that may wait at the start of a cycle, those due last do.
+    before = Window.partitionBy(F.lit(0)).orderBy("cycle").rowsBetween(Window.unboundedPreceding, -1)
+    counts = blocks.groupBy(number.alias("cycle")).count().select("cycle", (F.coalesce(F.sum("count").over(before), F.lit(0)) - F.col("cycle") * cycle).alias("n_waiting"))
+    across = blocks.where(f"(due - 1) DIV {cycle} > release DIV {cycle}")
+    across = across.select(F.explode(F.expr(f"sequence(release DIV {cycle} + 1, (due - 1) DIV {cycle})")).alias("cycle"), job.alias("job"))
+    guess = across.groupBy("cycle").agg(F.sort_array(F.collect_list("job"), asc=False).alias("may"))
+    nothing = F.expr("CAST(array() AS array<struct<due:bigint,i:int,block:bigint>>)")
+    cycles = cycles.join(counts, "cycle", "left").join(guess, "cycle", "left")
+    waiting = F.array_sort(F.slice(F.coalesce("may", nothing), F.lit(1), F.greatest(F.coalesce("n_waiting", F.lit(0)), F.lit(0)).cast("int")))
+    cycles = stored(cycles.select("cycle", "slots", waiting.alias("waiting")), "mix-cycles")
+
+    def planned(some: DataFrame) -> DataFrame:
+        plan = some.withColumn("plan", F.expr(_EARLIEST_DEADLINE_FIRST))
+        return plan.select("cycle", "waiting", "plan.taken", F.array_sort("plan.waiting").alias("left_over"))
+
+    plans = stored(planned(cycles), "mix-plans")
+    while True:
+        begins = plans.select((F.col("cycle") + 1).alias("cycle"), F.col("left_over").alias("begin"))
+        wrong = stored(plans.join(begins, "cycle").where("waiting != begin").select("cycle", F.col("begin").alias("waiting")), "wrong-guesses")
+        if wrong.isEmpty():
+            break
+        again = planned(cycles.drop("waiting").join(wrong, "cycle"))
+        plans = stored(plans.join(wrong.select("cycle"), "cycle", "left_anti").unionByName(again), "mix-plans")
+    places = plans.select("cycle", F.posexplode("taken").alias("slot", "x")).select("x.i", "x.block", (F.col("cycle") * cycle + F.col("slot")).alias("position"))
+    names = blocks.where("block = 0").select("i", "source")
+    return places.join(names, "i").select("source", "block", "position")
 
 
 def mix_sources(docs: DataFrame, size: str = "length(text)", weights: dict[str, float] | None = None, power: float = 0.5,
-                block_size: int = BLOCK_SIZE, slots: int = SLOTS) -> DataFrame:
+                block_size: int = BLOCK_SIZE) -> DataFrame:
     """``docs`` with ``mix_block`` (number of the block in its source), ``mix_position``
     (slot of the block in the whole mix) and ``mix_order`` (place in the block).
 
@@ -118,7 +118,7 @@ def mix_sources(docs: DataFrame, size: str = "length(text)", weights: dict[str,
     rows = rows.withColumn("_hash", F.xxhash64("doc_id")).withColumn("_lane", F.shiftrightunsigned("_hash", 64 - bits))
     lanes = stored(rows.groupBy("source", "_lane").agg(F.sum("_size").alias("size")), "source-lanes")
     totals = lanes.groupBy("source").agg(F.sum("size").alias("size")).withColumn("blocks", F.floor(F.col("size") / block_size) + 1)
-    plan = stored(schedule(target_weights(totals, weights, power, slots), slots), "mix-schedule")
+    plan = stored(schedule(target_weights(totals, weights, power)), "mix-schedule")
 
     before = Window.partitionBy("source").orderBy("_lane").rowsBetween(Window.unboundedPreceding, -1)
     lanes = lanes.withColumn("lane_start", F.coalesce(F.sum("size").over(before), F.lit(0)))

@@ -197,35 +197,44 @@ def test_secrets_and_redaction(spark):
     assert secrets.trigram_query("x(foo|bars)[0-9]+end") == [frozenset({"xba", "bar", "ars", "end"}), frozenset({"end", "xfo", "foo"})]
 
 
-def test_sources_stay_within_a_block_of_their_share(spark):
-    shares = spark.createDataFrame([("a", 50), ("b", 31), (None, 12), ("c", 7)], "source string, slots int")
-    turns, taken = sorted(mixing.cycle(shares).collect(), key=lambda r: r.slot), Counter()
-    assert [r.slot for r in turns] == list(range(100))
-    for t, row in enumerate(turns, 1):
-        assert row.turn == taken[row.source]
+@pytest.mark.parametrize("weights, cycle", [
+    ([1 / 3] + [2 / 3 / 150] * 150, 40), ([0.5, 0.2503, 0.1249, 0.1248], 100), ([50, 31, 12, 7], 10), ([1.0], 30), ([0.9, 0.0999, 0.0001], 64),
+])
+def test_sources_stay_within_a_block_of_their_exact_share(spark, weights, cycle):
+    sources = [None, *(f"s{i:03}" for i in range(1, len(weights)))]
+    blocks = {s: int(1500 * w / sum(weights)) + 1 + 7 * (i % 3) for i, (s, w) in enumerate(zip(sources, weights))}
+    totals = spark.createDataFrame([(s, float(w), blocks[s]) for s, w in zip(sources, weights)], "source string, weight double, blocks long")
+    rows = sorted(mixing.schedule(totals, cycle).collect(), key=lambda r: r.position)
+    assert [r.position for r in rows] == list(range(sum(blocks.values())))
+    taken, share = Counter(), dict.fromkeys(sources, 0.0)
+    for row in rows:
+        assert row.block == taken[row.source]
         taken[row.source] += 1
-        assert all(abs(taken[s] - n * t / 100) < 1 for s, n in shares.collect())
+        slot = 1.0
+        while slot > 1e-9:  # a slot is shared by the sources that have blocks left, as long as each of them lasts
+            lasting = {s: w for s, w in zip(sources, weights) if blocks[s] - share[s] > 1e-9}
+            step = min([slot / sum(lasting.values()), *((blocks[s] - share[s]) / w for s, w in lasting.items())]) if lasting else 0
+            if not lasting:
+                break
+            for s, w in lasting.items():
+                share[s] += w * step
+            slot -= step * sum(lasting.values())
+        assert all(abs(taken[s] - share[s]) < 1 + 1e-5 for s in sources)
+    assert taken == blocks
+
+
+def test_cycles_do_not_change_the_mix(spark):
+    totals = spark.createDataFrame([(f"s{i}", 1.0 / (i + 1) ** 2, 900 // (i + 1)) for i in range(12)], "source string, weight double, blocks long")
+    assert sorted(map(tuple, mixing.schedule(totals, 25).collect())) == sorted(map(tuple, mixing.schedule(totals, 100_000).collect()))
+    assert mixing.schedule(totals.limit(0)).isEmpty()
+
+
+def test_mixing_keeps_every_document(spark):
     docs = made_up_documents(spark)
     mixed = mixing.mix_sources(docs.withColumn("mix_block", F.lit("x")), weights={"a": 1.0, "b": 3.0}, block_size=500)
     assert sorted(r.doc_id for r in mixed.collect()) == sorted(r.doc_id for r in docs.collect())
 
 
-@pytest.mark.parametrize("weights, slots", [([1 / 3] + [2 / 3 / 150] * 150, 40), ([0.5, 0.2503, 0.1249, 0.1248], 100)])
-def test_exact_shares_hold_over_many_cycles(spark, weights, slots):
-    totals = spark.createDataFrame([(f"s{i:03}", w, int(2000 * w) + 1) for i, w in enumerate(weights)], "source string, weight double, blocks long")
-    rows, taken = sorted(mixing.schedule(totals, slots).collect(), key=lambda r: r.position), Counter()
-    blocks = {r.source: r.blocks for r in totals.collect()}
-    lasting = next(t for t, row in enumerate(rows) if row.block + 1 == blocks[row.source])  # until a source ends
-    assert lasting > 10 * slots
-    assert [r.position for r in rows] == list(range(len(rows)))
-    for t, row in enumerate(rows, 1):
-        assert row.block == taken[row.source]
-        taken[row.source] += 1
-        if t <= lasting:
-            assert all(abs(taken[f"s{i:03}"] - w * t) < 2 for i, w in enumerate(weights))
-    assert all(taken[r.source] >= r.blocks for r in totals.collect())
-
-
 def test_packing_keeps_conflicts_apart(spark):
     docs = made_up_documents(spark)
     pieces = packing.pack_documents(docs, capacity=2000).collect()
