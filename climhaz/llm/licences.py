@@ -193,6 +193,21 @@ def find_licences(docs: DataFrame, path: Column, file_names: bool = True) -> Dat
         "doc_id", "path", "notice", "cosine", F.coalesce("notice", "near.granted").alias("licence"), F.when(inherits, F.col("near.above")).alias("licence_from"))
 
 
-def document_licences(spark, sf_dir: str) -> DataFrame:
-    """Licence of every document; its source and language are its directories."""
-    return find_licences(table(spark, sf_dir, "documents"), F.concat_ws("/", "source", "lang", "doc_id"), file_names=False)
+def page_paths(url: Column) -> Column:
+    """Host and path of a web address, without its query and fragment; NULL for anything else."""
+    path = F.regexp_extract(url, r"^(?i:https?)://([^/?#]+(?:/[^?#]*)?)", 1)
+    return F.when(path != "", F.when(path.contains("/"), path).otherwise(F.concat(path, F.lit("/"))))
+
+
+def page_text(html: Column) -> Column:
+    """The text of a web page, with a blank in place of scripts, styles and tags."""
+    return F.regexp_replace(F.regexp_replace(html, r"(?is)<(script|style)\b.*?</\1\s*>", " "), "<[^>]*>", " ")
+
+
+def corpus_licences(spark, sf_dir: str) -> DataFrame:
+    """Licences of all documents and all web pages (``origin`` tells them apart, ``doc_id`` is the page's id there). Pages
+    inherit the licence files of their sites along their addresses; documents have no paths, so they inherit nothing."""
+    docs = find_licences(table(spark, sf_dir, "documents"), F.lit(None))
+    pages = table(spark, sf_dir, "pages").select(F.col("page_id").alias("doc_id"), "url", page_text(F.col("html")).alias("text"))
+    pages = find_licences(pages, page_paths(F.col("url")))
+    return docs.withColumn("origin", F.lit("documents")).unionByName(pages.withColumn("origin", F.lit("pages")))

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from climhaz.llm import arrays
+from climhaz.llm.near_duplicates import near_duplicates
 from climhaz.llm.storage import table
 
 CAPACITY = 8192  # of a sequence, in the unit of the sizes
@@ -132,5 +133,7 @@ def pack_documents(docs: DataFrame, size: str = "octet_length(text)", cluster: s
 
 
 def packed_documents(spark, sf_dir: str) -> DataFrame:
-    """The documents table packed into sequences of 8192 bytes."""
-    return pack_documents(table(spark, sf_dir, "documents"))
+    """The documents table packed into sequences of 8192 bytes that hold no two near copies."""
+    docs = table(spark, sf_dir, "documents")
+    groups = near_duplicates(docs).where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.min("component_id").alias("component_id"))
+    return pack_documents(docs.select("doc_id", "source", "text").join(groups, "doc_id", "left"), cluster="component_id")

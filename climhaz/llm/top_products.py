@@ -26,6 +26,7 @@ from climhaz.llm.vectors import best_of, matrix, ranked, usable
 PIVOT_SAMPLE = 2000  # vectors from which the pivots are chosen
 PIVOTS = 32
 BLOCK_ROWS = 4000  # vectors in one cover tree
+LANE_QUERIES = 4000  # queries that visit a block in one task, about
 LEAF = 200
 
 
@@ -162,23 +163,30 @@ def top_products(vectors: DataFrame, asks: Column, k: int = 20) -> DataFrame:
     radius = {row.pivot: row.radius for row in summary}
     centre = {pivot: pivots[pivot >> 32][pivot % 2**32] if pivot >> 32 in pivots else np.zeros(pivot >> 32) for pivot in blocks}
     named = F.broadcast(spark.createDataFrame(sorted(blocks.items()) or [(0, 1)], "pivot long, blocks long"))
-    block = lambda: F.xxhash64("pivot", "part").alias("block")
+    block = lambda: F.xxhash64("pivot", "part", "lane").alias("block")
     filed = rows.join(named, "pivot").withColumn("part", F.pmod(F.xxhash64("vec_id"), "blocks"))
-    filed = filed.select("vec_id", "vector", F.lit(False).alias("asks"), F.lit(0.0).alias("least"), block())
+    filed = filed.select("vec_id", "vector", F.lit(False).alias("asks"), F.lit(0.0).alias("least"), "pivot", "part")
     queries = rows.where("is_query").select("vec_id", "vector", F.col("pivot").alias("group"), "distance")
 
-    def search(asked: DataFrame) -> DataFrame:
-        both = filed.unionByName(asked.select("vec_id", "vector", F.lit(True).alias("asks"), "least", block()))
+    def search(asked: DataFrame, visitors: dict[int, int]) -> DataFrame:
+        """Many queries of one block are dealt to lanes, each with its own copy of the block."""
+        lanes = [(pivot, -(-n // LANE_QUERIES)) for pivot, n in visitors.items() if n]
+        lanes = F.broadcast(spark.createDataFrame(lanes or [(-1, 1)], "pivot long, lanes long"))
+        copies = filed.join(lanes, "pivot").withColumn("lane", F.explode(F.sequence(F.lit(0).cast("long"), F.col("lanes") - 1)))
+        asked = asked.join(lanes, "pivot").withColumn("lane", F.pmod(F.xxhash64("vec_id", F.lit(1)), "lanes"))
+        columns = ["vec_id", "vector", "asks", "least", block()]
+        both = copies.select(*columns).unionByName(asked.withColumn("asks", F.lit(True)).select(*columns))
         return both.repartition("block").sortWithinPartitions("block").mapInArrow(_search(k), "query_id long, vec_id long, score double")
 
     own = queries.join(named, queries.group == named.pivot).withColumn("part", F.pmod(F.xxhash64("vec_id"), "blocks"))
-    first = stored(search(own.withColumn("least", F.lit(float("-inf")))), "first-scores")
+    # A block's own queries are among its rows, so one lane holds them.
+    first = stored(search(own.withColumn("least", F.lit(float("-inf"))), dict.fromkeys(blocks, 1)), "first-scores")
     beat = first.groupBy("query_id").agg(F.count("*").alias("n"), F.min("score").alias("least")).where(F.col("n") >= k)
     queries = queries.join(beat.select(F.col("query_id").alias("vec_id"), "least"), "vec_id", "left")
     queries = stored(queries.withColumn("least", F.coalesce("least", F.lit(float("-inf")))), "queries")
 
-    groups = queries.groupBy("group").agg(F.min("least").alias("least"), F.max("distance").alias("distance")).collect()  # a row per pivot
-    visits = []
+    groups = queries.groupBy("group").agg(F.min("least").alias("least"), F.max("distance").alias("distance"), F.count("*").alias("n")).collect()  # a row per pivot
+    visits, visitors = [], dict.fromkeys(blocks, 0)
     for group in groups:
         a, r = centre[group.group], group.distance
         for pivot, b in centre.items():
@@ -186,9 +194,10 @@ def top_products(vectors: DataFrame, asks: Column, k: int = 20) -> DataFrame:
                 s = radius[pivot]
                 if a @ b + r * np.linalg.norm(b) + s * np.linalg.norm(a) + r * s >= group.least - 1e-6:
                     visits.append((group.group, pivot, blocks[pivot]))
+                    visitors[pivot] += group.n
     visits = F.broadcast(spark.createDataFrame(visits or [(-1, -1, 1)], "group long, pivot long, blocks long"))
     asked = queries.join(visits, "group").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    return ranked(search(asked), k)
+    return ranked(search(asked, visitors), k)
 
 
 def top_embedding_products(spark, sf_dir: str) -> DataFrame:

@@ -67,7 +67,9 @@ def test_sketches_estimate_similarity():
     assert abs(near_duplicates.joint_similarity(k[:1], k[1:], np.array([1000]), np.array([1000]))[0] - 1 / 3) < 0.15
 
 
-def test_vector_searches(spark):
+@pytest.mark.parametrize("lane", [4000, 3])
+def test_vector_searches(spark, monkeypatch, lane):
+    monkeypatch.setattr(top_products, "LANE_QUERIES", lane)
     x = np.round(10 * np.random.default_rng(1).normal(size=(400, 12)))
     x[50:90] = x[40]  # ties
     rows = [(i, v.tolist()) for i, v in enumerate(x)] + [(400, None), (401, []), (402, [0.0] * 12), (403, [float("nan")] * 12), (404, [None] * 12), (405, [1.0])]
@@ -249,6 +251,15 @@ def test_packing_keeps_conflicts_apart(spark):
     assert max(held.values()) == 1
 
 
+def test_packed_sequences_hold_no_near_copies(spark, tmp_path):
+    docs = made_up_documents(spark)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    group = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(docs).collect()}
+    held = Counter((r.bin_id, group[r.doc_id]) for r in packing.packed_documents(spark, str(tmp_path)).where("length > 0").collect())
+    repeated = Counter(group.values())
+    assert max(n for (_, g), n in held.items() if repeated[g] > 1) == 1 < max(repeated.values())
+
+
 @pytest.mark.parametrize("empty", [False, True])
 def test_pipeline_stages(spark, tmp_path, empty):
     docs = made_up_documents(spark).where(F.lit(not empty))
