@@ -111,6 +111,19 @@ def catalog_folder(spark: SparkSession, root: str, pattern: str = "*.csv") -> Da
     )
 
 
+def folder_checksums(spark: SparkSession, root: str, pattern: str = "*.csv") -> DataFrame:
+    """``(file_path, size_bytes, sha256, error)`` for the files in a folder tree. A file that can't be read has a row
+    too, with an error in place of its checksum. Empty files have none: Spark's file sources leave them out."""
+    def files():
+        return spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", pattern)
+
+    listed = files().load(root).select(F.col("path").alias("file_path"), F.col("length").alias("size_bytes"))
+    contents = files().option("ignoreCorruptFiles", "true").load(root)
+    read = contents.select(F.col("path").alias("file_path"), F.sha2("content", 256).alias("sha256"))
+    error = F.when(F.col("sha256").isNull(), F.lit("unreadable"))
+    return listed.join(read, "file_path", "left").select("file_path", "size_bytes", "sha256", error.alias("error"))
+
+
 def verify_manifest(landed: DataFrame, manifest: DataFrame) -> DataFrame:
     """Pass, mismatch, missing or unlisted for every path in either table;
     hashes are SHA-256 of the file's UTF-8 bytes, compared ignoring case."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 import pytest
 from pyspark.sql import functions as F
@@ -65,3 +66,13 @@ def test_readers_find_the_latest_finished_run(spark, tmp_path):
         write_table(spark.range(9).select(F.raise_error(F.lit("made-up failure")).cast("int").alias("id")), root, "numbers")
     assert spark.read.parquet(latest_run(spark, root, "numbers")).count() == 5
     assert spark.read.parquet(f"{root}/numbers").where("run_id IS NOT NULL").count() == 8
+
+
+def test_unreadable_files_have_error_rows(spark, tmp_path):
+    (tmp_path / "deep").mkdir()
+    for name, text in [("a.csv", "x,1\n"), ("deep/b.csv", ""), ("deep/c.csv", "damaged"), ("d.txt", "other")]:
+        (tmp_path / name).write_text(text)
+    (tmp_path / "deep/.c.csv.crc").write_bytes(b"crc\0\0\0\2\0" + b"\1\2\3\4")  # a deliberately wrong checksum: reading the file fails
+    found = {r.file_path.rsplit("/", 1)[1]: (r.size_bytes, r.sha256, r.error) for r in FS.folder_checksums(spark, str(tmp_path)).collect()}
+    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    assert found == {"a.csv": (4, digest("x,1\n"), None), "c.csv": (7, None, "unreadable")}
