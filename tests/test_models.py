@@ -96,6 +96,30 @@ def test_trees_split_the_best_leaf_first(spark, leaves):
     assert found == plain_leaf_tree(x, p - y, np.full(900, p * (1 - p)), leaves) and len(found) == leaves
 
 
+def _stages(spark, group, run):
+    """The result of ``run`` and the number of tasks of each stage, by job."""
+    spark.sparkContext.setJobGroup(group, group)
+    try:
+        result = run()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [[tracker.getStageInfo(s) for s in tracker.getJobInfo(j).stageIds] for j in sorted(tracker.getJobIdsForGroup(group))]
+    return result, [[s.numTasks for s in job if s is not None] for job in stages]
+
+
+def test_models_grown_together_share_their_passes(spark, planted):
+    weighted = planted.withColumn("w", F.lit(1.0) + F.col("y"))
+    tables = [weighted, weighted.filter("a < 1.5"), weighted.filter("b > -1")]
+    settings = [{"rounds": 6, "leaves": 7, "rate": 0.3}, {"rounds": 4, "leaves": 5, "rate": 0.1}]
+    together, jobs = _stages(spark, "together", lambda: LB.fit_leaf_boosted_together(tables, "y", settings))
+    alone, jobs_alone = _stages(spark, "alone", lambda: [[LB.fit_leaf_boosted(t, "y", **s) for s in settings] for t in tables])
+    assert len(jobs) < len(jobs_alone) / 2
+    for one, other in zip(sum(together, []), sum(alone, [])):
+        assert one.ends == other.ends and [t.feature for t in one.trees] == [t.feature for t in other.trees]
+        assert [v for t in one.trees for v in t.value] == pytest.approx([v for t in other.trees for v in t.value])
+
+
 def test_leaf_boosted_model_survives_storage(planted, tmp_path):
     model = MD.fit(planted, "boosted_leaves", "y", {"rounds": 5, "leaves": 7, "rate": 0.3})
     assert len(model.trees) == 5 and all(tree.feature.count(-1) <= 7 for tree in model.trees)
