@@ -120,6 +120,14 @@ def test_models_grown_together_share_their_passes(spark, planted):
         assert [v for t in one.trees for v in t.value] == pytest.approx([v for t in other.trees for v in t.value])
 
 
+def test_forests_learn_in_few_tasks(spark, planted):
+    """Each task sends statistics of every node, so small tables in many partitions are joined first."""
+    rows = planted.repartition(30).localCheckpoint()
+    model, jobs = _stages(spark, "forest", lambda: MD.fit(rows, "forest", "y", {"trees": 5, "depth": 3}))
+    assert model.getNumTrees == 5 and max(jobs[-1]) == 1
+    assert [MD.fit_tasks(n, 12) for n in (10, 170_000, 11_000_000, 60_000_000)] == [1, 4, 12, 30]
+
+
 def test_leaf_boosted_model_survives_storage(planted, tmp_path):
     model = MD.fit(planted, "boosted_leaves", "y", {"rounds": 5, "leaves": 7, "rate": 0.3})
     assert len(model.trees) == 5 and all(tree.feature.count(-1) <= 7 for tree in model.trees)
