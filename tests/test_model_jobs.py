@@ -58,6 +58,14 @@ def test_training_serves_every_hazard(spark, planted):
     assert same.where(" OR ".join(f"{c} != 1" for c in models.SCORE_COLUMNS)).isEmpty()
 
 
+def test_stratified_stack_writes_its_folds_once(spark, planted, monkeypatch):
+    made, prepare = [], models.training_data
+    monkeypatch.setattr(models, "training_data", lambda *args: made.append(prepare(*args)) or made[-1])
+    _check_scores(spark, planted, models.stratified_stack_model(spark, planted), ["compound"])
+    folds = spark.read.parquet(f"{made[0].folder}/folds")
+    assert folds.count() == made[0].rows("compound", "train").count() and folds.select("fold").distinct().count() == 5
+
+
 class FixedScores:
     """Stands in for a trained bundle: every row gets the same made-up scores."""
 
