@@ -120,6 +120,19 @@ def test_models_grown_together_share_their_passes(spark, planted):
         assert [v for t in one.trees for v in t.value] == pytest.approx([v for t in other.trees for v in t.value])
 
 
+def test_a_search_of_depth_limited_trees_shares_its_passes(spark, planted):
+    """Folds and settings (50 trees of 3 levels each) take about as many Spark jobs as one model."""
+    rows = planted.localCheckpoint()
+    folds = FE.expanding_folds(rows.select("date")).localCheckpoint()
+    search, jobs = _stages(spark, "search", lambda: MD.tune(rows, folds, "boosted_depth", "y", refit=True))
+    assert len(jobs) < 300 and search["mean_f1"] > 0.5
+
+    def depth(tree, node=0):
+        return 0 if tree.feature[node] < 0 else 1 + max(depth(tree, tree.left[node]), depth(tree, tree.right[node]))
+
+    assert max(map(depth, search["model"].trees)) == search["best"]["depth"]
+
+
 def test_forests_learn_in_few_tasks(spark, planted):
     """Each task sends statistics of every node, so small tables in many partitions are joined first."""
     rows = planted.repartition(30).localCheckpoint()
