@@ -96,6 +96,17 @@ def test_trees_split_the_best_leaf_first(spark, leaves):
     assert found == plain_leaf_tree(x, p - y, np.full(900, p * (1 - p)), leaves) and len(found) == leaves
 
 
+def test_bins_hold_equally_many_rows(spark):
+    """Summaries of several tasks and blocks find the cuts of a skewed and of a coarse feature."""
+    rows = spark.range(0, 400_000, numPartitions=3).select(
+        F.exp(F.rand(1) * 9).alias("a"), F.floor(F.rand(2) * 5).alias("b"), F.lit(1.0).alias("w"), (F.col("id") % 4 == 0).cast("double").alias("y")).localCheckpoint()
+    skewed = LB.fit_leaf_boosted(MD.assemble(rows, ["a", "b"]), "y", rounds=1, leaves=2)
+    exact = np.sort(rows.select("a").toPandas()["a"].to_numpy())
+    shares = np.searchsorted(exact, skewed.ends[0], "right") / len(exact)
+    assert np.abs(shares - np.arange(1, LB.BINS) / LB.BINS).max() < 0.0006
+    assert skewed.ends[1] == [0, 1, 2, 3, 4] and skewed.start == pytest.approx(np.log(1 / 3))
+
+
 def _stages(spark, group, run):
     """The result of ``run`` and the number of tasks of each stage, by job."""
     spark.sparkContext.setJobGroup(group, group)
