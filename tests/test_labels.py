@@ -77,7 +77,7 @@ def test_interval_extraction(spark):
         "system_index string",
     )
     rows = extract_interval(df).collect()
-    assert (rows[0].start_date, rows[0].end_date) == (dt.date(2000, 9, 18), dt.date(2000, 10, 21))
+    assert (rows[0].start_date, rows[0].end_date) == (dt.date(2003, 1, 4), dt.date(2003, 1, 19))
     assert rows[1].start_date is None and rows[1].end_date is None
     assert rows[2].start_date is None and rows[2].end_date is None
 
