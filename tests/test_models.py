@@ -144,6 +144,49 @@ def test_a_search_of_depth_limited_trees_shares_its_passes(spark, planted):
     assert max(map(depth, search["model"].trees)) == search["best"]["depth"]
 
 
+def test_a_small_search_needs_no_passes(spark, planted):
+    """Models of small tables learn within tasks, however many trees they have."""
+    rows = planted.localCheckpoint()
+    folds = FE.expanding_folds(rows.select("date")).localCheckpoint()
+    search, jobs = _stages(spark, "small search", lambda: MD.tune(rows, folds, "boosted_leaves", "y", refit=True))
+    assert len(jobs) < 80 and len(search["model"].trees) == search["best"]["rounds"]
+
+
+@pytest.mark.parametrize("driver_tasks", [0, 32])
+def test_models_learn_alike_within_a_task_and_in_passes(spark, planted, monkeypatch, driver_tasks):
+    rows = planted.withColumn("w", F.lit(1.0) + F.col("y")).repartition(3).localCheckpoint()
+    settings = [{"rounds": 4, "leaves": 7, "rate": 0.3}, {"rounds": 3, "leaves": 8, "depth": 3}]
+    within = LB.fit_leaf_boosted_together([rows], "y", settings)[0]
+    monkeypatch.setattr(LB, "TASK_ROWS", 0)
+    monkeypatch.setattr(LB, "BLOCK_ROWS", 200)
+    monkeypatch.setattr(LB, "DRIVER_TASKS", driver_tasks)
+    in_passes = LB.fit_leaf_boosted_together([rows], "y", settings)[0]
+    for one, other in zip(within, in_passes):
+        assert [(t.feature, t.cut, t.rows) for t in one.trees] == [(t.feature, t.cut, t.rows) for t in other.trees]
+        assert [v for t in one.trees for v in t.value] == pytest.approx([v for t in other.trees for v in t.value])
+
+
+def test_sums_of_two_features_at_once(monkeypatch):
+    draw = np.random.default_rng(3)
+    bins, slopes = draw.integers(0, LB.BINS, (500, 5)).astype(np.uint8), (draw.normal(size=500), draw.random(500))
+    rows, codes = np.flatnonzero(draw.random(500) < 0.7), LB._coded(bins)
+    want = [[np.bincount(bins[rows, f], part, LB.BINS) for f in range(5)] for part in (*(p[rows] for p in slopes), None)]
+    for least in (0, 1000):
+        monkeypatch.setattr(LB, "PAIR_ROWS", least)
+        assert np.allclose(LB._histogram(codes, rows, slopes)[:, :5], want)
+
+
+def test_fold_rows_are_found_without_a_join(planted):
+    folds = FE.expanding_folds(planted.select("date")).localCheckpoint()
+    splits = MD.expanding_splits(planted, folds)
+    for fold, parts in enumerate(splits):
+        for role, rows in zip(("train", "validation"), parts):
+            dates = folds.filter((F.col("fold") == fold) & (F.col("role") == role))
+            assert {r.date for r in rows.select("date").collect()} == {r.date for r in dates.collect()}
+            assert "Join" not in rows._jdf.queryExecution().toString()
+    assert len(splits) == 3
+
+
 def test_forests_learn_in_few_tasks(spark, planted):
     """Each task sends statistics of every node, so small tables in many partitions are joined first."""
     rows = planted.repartition(30).localCheckpoint()
